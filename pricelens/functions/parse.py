@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Accepted text shapes, as Java regular expressions.
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"  # optional minus, digits, optional fraction
 INTEGER_TEXT = r"^ *-?[0-9]+ *$"  # optional minus, digits, surrounding spaces
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"  # yyyy-MM-dd
+DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"  # yyyy-MM-dd, years 0001-9999
 
 
 def _col(c: Column | str) -> Column:
@@ -57,7 +57,8 @@ def is_date_text(c: Column | str) -> Column:
 
 def date_value(c: Column | str) -> Column:
     c = _col(c)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    # The shape test makes the cast strict: it rejects days that do not exist.
+    return F.when(c.rlike(DATE_TEXT), c.try_cast("date"))
 
 
 def is_blank_or_null(c: Column | str) -> Column:

@@ -10,8 +10,24 @@ error mode.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from pricelens.operators import cleaning, marts, reports, staging
+from pyspark.sql import functions as F
+
+from pricelens.operators import (
+    approx,
+    cleaning,
+    clipping,
+    feed,
+    history,
+    marts,
+    models,
+    profiles,
+    relisting,
+    reports,
+    runs,
+    searches,
+    staging,
+    trends,
+)
 from pricelens.sources import tables
 
 
@@ -25,7 +41,7 @@ def _cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.stage_listings(_raw(spark, source_dir))
+    return staging.stage_listings(tables.raw_listings(spark, source_dir, parallel=False))
 
 
 def staging_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,9 +53,7 @@ def clean_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaning_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    from pricelens.operators.profiles import cleaning_profile as profile
-
-    return profile(_cleaned(spark, source_dir))
+    return profiles.cleaning_profile(_cleaned(spark, source_dir))
 
 
 def price_mart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,3 +151,191 @@ def price_mart_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_by_model_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.grouped_price_stats(_cleaned(spark, source_dir), ["brand", "model", "year"])
+
+
+def _searches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tables.tracked_searches(spark, source_dir)
+
+
+def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tables.listing_feed(spark, source_dir)
+
+
+def mileage_band_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.mileage_band_prices(_cleaned(spark, source_dir))
+
+
+def depreciation_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    by_year = marts.grouped_price_stats(_cleaned(spark, source_dir), ["brand", "model", "year"])
+    return trends.depreciation_curve(by_year)
+
+
+def weekly_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.weekly_price_index(_cleaned(spark, source_dir))
+
+
+def mart_day_over_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.mart_day_over_day(marts.daily_price_mart(_cleaned(spark, source_dir)))
+
+
+def dealer_premium_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.dealer_premium_by_model(_cleaned(spark, source_dir))
+
+
+def sigma_clipped_model_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clipping.sigma_clipped_model_prices(_cleaned(spark, source_dir))
+
+
+def approx_median_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_median_by_model(_cleaned(spark, source_dir))
+
+
+def approx_price_deciles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_price_deciles(_cleaned(spark, source_dir))
+
+
+def approx_distinct_listings_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_urls_by_day(_cleaned(spark, source_dir))
+
+
+def price_regression_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.price_regression_by_model(_cleaned(spark, source_dir))
+
+
+def bargain_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    cleaned = _cleaned(spark, source_dir)
+    return models.bargain_listings(cleaned, models.price_regression_by_model(cleaned))
+
+
+def fair_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    metrics, _ = models.fair_price_evaluation(_cleaned(spark, source_dir))
+    return metrics
+
+
+def current_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.current_listings(_cleaned(spark, source_dir))
+
+
+def listing_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.listing_price_history(_cleaned(spark, source_dir))
+
+
+def price_drops(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.price_drops(_cleaned(spark, source_dir))
+
+
+def days_on_market(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.days_on_market(_cleaned(spark, source_dir))
+
+
+def new_and_delisted_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.new_and_delisted_by_day(_cleaned(spark, source_dir))
+
+
+def relisted_cars(spark: SparkSession, source_dir: str) -> DataFrame:
+    return relisting.relisted_cars(_cleaned(spark, source_dir))
+
+
+def listing_merge_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    per_file = cleaning.cleaned_rows(raw, within=["source_file", "landed_at"])
+    return history.listing_merge_log(per_file, files=raw)
+
+
+def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.exact_duplicate_rows(_raw(spark, source_dir))
+
+
+def conflicting_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.conflicting_snapshots(_raw(spark, source_dir))
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.late_arrivals(_raw(spark, source_dir))
+
+
+def raw_value_formats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.raw_value_formats(_raw(spark, source_dir))
+
+
+def raw_completeness_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.raw_completeness_profile(_raw(spark, source_dir))
+
+
+def file_load_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.file_load_profile(_raw(spark, source_dir))
+
+
+def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.city_spelling_variants(_raw(spark, source_dir))
+
+
+def title_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.title_anomalies(_raw(spark, source_dir))
+
+
+def url_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.url_variants(_raw(spark, source_dir))
+
+
+def missed_refresh_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    days = runs.landing_days(_raw(spark, source_dir))
+    return runs.missed_refresh_dates(days, tables.task_runs(spark, source_dir))
+
+
+def refresh_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs.refresh_reliability(tables.task_runs(spark, source_dir))
+
+
+def backfill_missed_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    days = runs.landing_days(_raw(spark, source_dir))
+    missed = runs.missed_refresh_dates(days, tables.task_runs(spark, source_dir)).select(
+        F.col("logical_date").alias("parsing_date")
+    )
+    daily = marts.daily_price_mart(_cleaned(spark, source_dir))
+    return daily.join(missed, "parsing_date", "left_semi")
+
+
+def search_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return searches.search_coverage(_cleaned(spark, source_dir), _searches(spark, source_dir))
+
+
+def tracked_search_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    return searches.tracked_search_mart(_cleaned(spark, source_dir), _searches(spark, source_dir))
+
+
+def stage_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.stage_feed(_feed(spark, source_dir))
+
+
+def clean_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.clean_feed(feed.stage_feed(_feed(spark, source_dir)))
+
+
+def feed_current_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.current_by_key(_feed(spark, source_dir))
+
+
+def feed_daily_model_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.daily_model_counts(feed.stage_feed(_feed(spark, source_dir)))
+
+
+def feed_late_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.late_messages(feed.stage_feed(_feed(spark, source_dir)))
+
+
+def feed_bad_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.bad_messages(_feed(spark, source_dir)).drop("payload")
+
+
+def feed_replay_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.replay_duplicates(_feed(spark, source_dir))
+
+
+def feed_partition_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.partition_lag(_feed(spark, source_dir))
+
+
+def feed_vs_scrape_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    feed_rows = feed.clean_feed(feed.stage_feed(_feed(spark, source_dir)))
+    return feed.reconcile_with_scrape(feed_rows, _cleaned(spark, source_dir))

@@ -21,6 +21,7 @@ drops both.  Map-side combining collapses copies of one row before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,17 +128,21 @@ def valid_rows(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     return annotate(raw, bounds).where(F.col("_reason").isNull())
 
 
-def cleaned_rows(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
-    """Cleaned rows without id and created_at, in one shuffle."""
+def cleaned_rows(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, within: Sequence[str] = ()) -> DataFrame:
+    """Cleaned rows without id and created_at, in one shuffle.
+
+    ``within`` names columns (such as ``source_file``) that split the input
+    into parts cleaned separately; they are kept in the output.
+    """
+    within = list(within)
     valid = annotate(raw, bounds).where(F.col("_reason").isNull())
     row = _row_struct()
     # Group key: (url, date) for rows with a url, the whole row otherwise.
     by_row = F.when(F.col("url").isNull(), F.struct(*[F.col(n) for n in LISTING_FIELDS]))
-    grouped = valid.groupBy(F.col("url").alias("_u"), F.col("parsing_date").alias("_d"), by_row.alias("_k")).agg(
-        F.min(row).alias("_lo"), F.max(row).alias("_hi")
-    )
-    kept = grouped.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select("_lo.*")
-    return kept.select(*[F.col(src).alias(dst) for src, dst in _CLEAN_FIELDS])
+    keys = [*within, F.col("url").alias("_u"), F.col("parsing_date").alias("_d"), by_row.alias("_k")]
+    grouped = valid.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    kept = grouped.where(F.col("_lo").eqNullSafe(F.col("_hi")))
+    return kept.select(*within, *[F.col(f"_lo.{src}").alias(dst) for src, dst in _CLEAN_FIELDS])
 
 
 def clean_listings(

@@ -110,7 +110,7 @@ def url_variants(raw: DataFrame) -> DataFrame:
     The url list is bounded by the url spellings of one listing, which the
     de-duplicating first aggregation keeps small.
     """
-    pairs = raw.where(F.col("url").isNotNull()).groupBy("listing_id", "url").agg()
+    pairs = raw.where(F.col("url").isNotNull()).select("listing_id", "url").distinct()
     per_id = pairs.groupBy("listing_id").agg(
         F.count(F.lit(1)).alias("n_urls"), F.array_sort(F.collect_list("url")).alias("urls")
     )

@@ -14,9 +14,26 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def raw_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed listing rows: the nine text fields plus source_file and landed_at."""
-    return read_table(spark, source_dir, "raw_listings").select(*RAW_COLUMNS)
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session has cores.
+
+    A landed table of many files scans in parallel and is returned as is; a
+    single-row-group file would otherwise parse every row in one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
+def raw_listings(spark: SparkSession, source_dir: str, parallel: bool = True) -> DataFrame:
+    """Landed listing rows: the nine text fields plus source_file and landed_at.
+
+    ``parallel=False`` keeps the scan's own partitions, which are reproducible
+    (needed where ids are numbered straight off the scan).
+    """
+    df = read_table(spark, source_dir, "raw_listings").select(*RAW_COLUMNS)
+    return spread(df) if parallel else df
 
 
 def listing_feed(spark: SparkSession, source_dir: str) -> DataFrame:
