@@ -12,13 +12,16 @@ def raw_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, RAW_SCHEMA)
 
 
-def listing(i: int, price: str, *, year: str = "2018", mileage: str = "50000", title: str | None = None,
+_DEFAULT = object()
+
+
+def listing(i: int, price: str, *, year: str = "2018", mileage: str = "50000", title=_DEFAULT,
             city: str = "Москва", seller: str = "dealer", url: str | None = "", date: str = "2024-06-01") -> tuple:
     """One raw row; url defaults to a distinct one per listing id."""
     return (
         str(i),
         f"u{i}" if url == "" else url,
-        title if title is not None else f"Alpha One, {year}",
+        f"Alpha One, {year}" if title is _DEFAULT else title,
         year,
         price,
         mileage,
