@@ -28,7 +28,11 @@ from pricelens.operators import (
     staging,
     trends,
 )
+from pricelens.plans import refresh
+from pricelens.schemas import LISTING_FIELDS
+from pricelens.session import checkpoint_dir
 from pricelens.sources import tables
+from pricelens.streaming import feed as feed_streams
 
 
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -289,11 +293,9 @@ def refresh_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def backfill_missed_days(spark: SparkSession, source_dir: str) -> DataFrame:
     days = runs.landing_days(_raw(spark, source_dir))
-    missed = runs.missed_refresh_dates(days, tables.task_runs(spark, source_dir)).select(
-        F.col("logical_date").alias("parsing_date")
-    )
-    daily = marts.daily_price_mart(_cleaned(spark, source_dir))
-    return daily.join(missed, "parsing_date", "left_semi")
+    missed = runs.missed_refresh_dates(days, tables.task_runs(spark, source_dir))
+    target = _fresh_folder(spark, "layers")
+    return refresh.backfill_days(_cleaned(spark, source_dir), missed, target)
 
 
 def search_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -339,3 +341,59 @@ def feed_partition_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 def feed_vs_scrape_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     feed_rows = feed.clean_feed(feed.stage_feed(_feed(spark, source_dir)))
     return feed.reconcile_with_scrape(feed_rows, _cleaned(spark, source_dir))
+
+
+# --- jobs that store layers or run streams ------------------------------------------------------
+# They write under the session's SQL warehouse (layers) or checkpoint folder
+# (stream state), each run in a fresh sub-folder, and return what they stored.
+
+
+def _fresh_folder(spark: SparkSession, kind: str) -> str:
+    import uuid
+
+    if kind == "layers":
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/pricelens_layers"
+    else:
+        base = checkpoint_dir(spark).rstrip("/") + "/streams"
+    return f"{base}/{uuid.uuid4().hex}"
+
+
+def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = tables.raw_listings(spark, source_dir, parallel=False)
+    return refresh.daily_refresh(spark, raw, _fresh_folder(spark, "layers"))
+
+
+def incremental_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.incremental_file_load(tables.raw_listings(spark, source_dir, parallel=False))
+
+
+def stream_stage_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = _fresh_folder(spark, "streams")
+    stream = feed_streams.read_feed_stream(spark, source_dir, glob="listing_feed.parquet")
+    feed_streams.stage_feed_stream(stream, f"{base}/staging", f"{base}/quarantine", f"{base}/checkpoint").awaitTermination()
+    cols = [*feed.MESSAGE_COLUMNS, *LISTING_FIELDS]
+    return feed_streams.read_partitioned(spark, f"{base}/staging", cols)
+
+
+def stream_clean_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = _fresh_folder(spark, "streams")
+    stream = feed_streams.read_feed_stream(spark, source_dir, glob="listing_feed.parquet")
+    feed_streams.clean_feed_stream(stream, f"{base}/clean", f"{base}/checkpoint").awaitTermination()
+    return feed_streams.read_partitioned(spark, f"{base}/clean", list(feed.FEED_CLEAN_COLUMNS))
+
+
+def stream_current_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = _fresh_folder(spark, "streams")
+    stream = feed_streams.read_feed_stream(spark, source_dir, glob="listing_feed.parquet")
+    feed_streams.current_listings_stream(stream, f"{base}/current", f"{base}/checkpoint").awaitTermination()
+    latest = spark.read.parquet(f"{base}/current").drop("key_bucket")
+    return feed.live_listings(latest)
+
+
+def stream_daily_model_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = _fresh_folder(spark, "streams")
+    stream = feed_streams.read_feed_stream(spark, source_dir, glob="listing_feed.parquet")
+    feed_streams.daily_model_counts_stream(stream, f"{base}/state", f"{base}/counts", f"{base}/checkpoint").awaitTermination()
+    return feed_streams.read_partitioned(
+        spark, f"{base}/counts", ["parsing_date", "brand", "model", "listings_count", "avg_price"]
+    )

@@ -131,15 +131,12 @@ FEED_CLEAN_COLUMNS = (
 )
 
 
-def clean_feed(staged: DataFrame) -> DataFrame:
-    """Valid feed rows by the batch rules; the latest message wins per (url, date).
-
-    Ties in arrival go to the larger offset; rows with a NULL url all survive.
-    """
+def valid_feed_rows(staged: DataFrame) -> DataFrame:
+    """Staged messages that pass the batch cleaning rules, as cleaned columns plus message ids."""
     valid = annotate(staged).where(F.col("_reason").isNull())
-    order = F.struct(F.col("received_at"), F.col("msg_offset"), F.col("feed_partition"))
-    row = F.struct(
-        order.alias("_o"),
+    return valid.select(
+        "feed_partition",
+        "msg_offset",
         F.col("_date").alias("parsing_date"),
         "url",
         "title",
@@ -152,42 +149,68 @@ def clean_feed(staged: DataFrame) -> DataFrame:
         "seller_type",
         "received_at",
     )
-    # NULL urls: each message is its own group.
+
+
+def latest_per_url_day(rows: DataFrame) -> DataFrame:
+    """Of rows sharing a non-NULL url and day, the latest received (then larger offset).
+
+    Rows with a NULL url all survive, once per message.  Applying it again to
+    its own output, or to output plus new rows, gives the same winners, so it
+    also serves as the merge rule of incremental upserts.
+    """
+    order = F.struct(F.col("received_at"), F.col("msg_offset"), F.col("feed_partition"))
+    row = F.struct(order.alias("_o"), *[F.col(c) for c in rows.columns])
     solo = F.when(F.col("url").isNull(), F.struct("feed_partition", "msg_offset"))
-    latest = valid.groupBy("url", F.col("_date").alias("_d"), solo.alias("_k")).agg(F.max(row).alias("_r"))
-    return latest.select(*[F.col(f"_r.{c}").alias(c) for c in FEED_CLEAN_COLUMNS])
+    latest = rows.groupBy("url", F.col("parsing_date").alias("_d"), solo.alias("_k")).agg(F.max(row).alias("_r"))
+    return latest.select(*[F.col(f"_r.{c}").alias(c) for c in rows.columns])
 
 
-def current_by_key(feed: DataFrame) -> DataFrame:
-    """Latest state per msg_key; a NULL payload as latest message removes the key."""
-    msgs = distinct_messages(feed)
-    kept = msgs.where(F.col("payload").isNull() | is_json_object(F.col("payload")))
-    latest = kept.groupBy("msg_key").agg(
+def clean_feed(staged: DataFrame) -> DataFrame:
+    """Valid feed rows by the batch rules; the latest message wins per (url, date).
+
+    Ties in arrival go to the larger offset; rows with a NULL url all survive.
+    """
+    return latest_per_url_day(valid_feed_rows(staged)).select(*FEED_CLEAN_COLUMNS)
+
+
+def latest_by_key(messages: DataFrame) -> DataFrame:
+    """Latest message (largest offset) per msg_key, withdrawals included as NULL payloads."""
+    latest = messages.groupBy("msg_key").agg(
         F.max(F.struct("msg_offset", "feed_partition", "received_at", "payload")).alias("_m")
     )
-    live = latest.where(F.col("_m.payload").isNotNull())
-    return live.select(
+    return latest.select(
         "msg_key",
         F.col("_m.feed_partition").alias("feed_partition"),
         F.col("_m.msg_offset").alias("msg_offset"),
         F.col("_m.received_at").alias("received_at"),
-        *parsed_fields(F.col("_m.payload")),
+        F.col("_m.payload").alias("payload"),
     )
 
 
-def daily_model_counts(staged: DataFrame, lateness_days: int = 2) -> DataFrame:
-    """Feed listings and mean price per scrape day and model, late messages dropped.
+def live_listings(latest: DataFrame) -> DataFrame:
+    """Keys whose latest message is not a withdrawal, with the nine fields parsed."""
+    live = latest.where(F.col("payload").isNotNull())
+    return live.select("msg_key", "feed_partition", "msg_offset", "received_at", *parsed_fields(F.col("payload")))
+
+
+def current_by_key(feed: DataFrame) -> DataFrame:
+    """Latest state per msg_key; a NULL payload as latest message removes the key."""
+    msgs = distinct_messages(feed)
+    kept = msgs.where(F.col("payload").isNull() | is_json_object(F.col("payload")))
+    return live_listings(latest_by_key(kept))
 
-    A message counts when it arrives before 00:00 of its scrape day plus
-    ``lateness_days + 1`` days.
-    """
-    from pricelens.functions.numeric import money_mean
 
+def on_time(staged: DataFrame, lateness_days: int = 2) -> DataFrame:
+    """Messages that arrive before 00:00 of their scrape day plus ``lateness_days + 1`` days."""
     day = _scrape_day(staged)
-    on_time = staged.where(
-        day.isNotNull() & (F.col("received_at") < F.date_add(day, lateness_days + 1).cast("timestamp_ntz"))
-    )
-    rows = clean_feed(on_time)
+    deadline = F.date_add(day, lateness_days + 1).cast("timestamp_ntz")
+    return staged.where(day.isNotNull() & (F.col("received_at") < deadline))
+
+
+def model_counts(rows: DataFrame) -> DataFrame:
+    """Rows and exact mean price per (parsing_date, brand, model) of cleaned feed rows."""
+    from pricelens.functions.numeric import money_mean
+
     per = rows.groupBy("parsing_date", "brand", "model").agg(
         F.count(F.lit(1)).alias("listings_count"), F.sum("price_rub").alias("_s")
     )
@@ -196,6 +219,11 @@ def daily_model_counts(staged: DataFrame, lateness_days: int = 2) -> DataFrame:
     )
 
 
+def daily_model_counts(staged: DataFrame, lateness_days: int = 2) -> DataFrame:
+    """Feed listings and mean price per scrape day and model, late messages dropped."""
+    return model_counts(clean_feed(on_time(staged, lateness_days)))
+
+
 def reconcile_with_scrape(feed_clean: DataFrame, cleaned: DataFrame) -> DataFrame:
     """(url, day) pairs where the feed's price differs from the scraped price."""
     f = feed_clean.where(F.col("url").isNotNull()).select("url", "parsing_date", F.col("price_rub").alias("feed_price"))

@@ -69,6 +69,7 @@ def incremental_file_load(
     raw: DataFrame,
     loaded: Iterable[str] = (),
     start_id: int = 0,
+    stable_input: bool = True,
 ) -> DataFrame:
     """Staging rows of the landed files not yet loaded, with ids above ``start_id``.
 
@@ -78,5 +79,5 @@ def incremental_file_load(
     loaded = sorted(set(loaded))
     todo = raw.where(~F.col("source_file").isin(loaded)) if loaded else raw
     shaped = staging_projection(todo, extra=("source_file", "landed_at"))
-    numbered = with_dense_id(shaped, "id", stable=True)
+    numbered = with_dense_id(shaped, "id", stable=stable_input)
     return numbered.select((F.col("id") + F.lit(start_id)).alias("id"), *STAGING_COLUMNS[1:], "source_file", "landed_at")
