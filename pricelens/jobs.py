@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import (
     approx,
+    canonical,
     cleaning,
     clipping,
     feed,
@@ -397,3 +398,7 @@ def stream_daily_model_counts(spark: SparkSession, source_dir: str) -> DataFrame
     return feed_streams.read_partitioned(
         spark, f"{base}/counts", ["parsing_date", "brand", "model", "listings_count", "avg_price"]
     )
+
+
+def canonical_brand_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return canonical.canonical_titles(_raw(spark, source_dir))
