@@ -52,22 +52,34 @@ def annotate(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     Input columns are kept; the nine listing fields must be among them.
     Adds ``_date, brand, model, _year, _price, _mileage, _malformed`` (first
     unparsable field) and ``_reason`` (NULL when the row is valid).
+
+    Each text is parsed once, in a projection of its own, and the rules
+    refer to the parsed columns.
     """
     price_t = parse.price_text("price")
-    price_v = parse.decimal_value(price_t)
-    year_v = parse.integer_value("year")
-    mileage_v = parse.integer_value("mileage")
-    date_v = parse.date_value("parsing_date")
+    parsed = raw.select(
+        *raw.columns,
+        parse.is_decimal_text(price_t).alias("_p_fmt"),
+        parse.decimal_value(price_t).alias("_p_val"),
+        parse.is_integer_text("year").alias("_y_fmt"),
+        parse.integer_value("year").alias("_y_val"),
+        parse.is_integer_text("mileage").alias("_m_fmt"),
+        parse.integer_value("mileage").alias("_m_val"),
+        parse.date_value("parsing_date").alias("_date"),
+        title_word("title", 1).alias("brand"),
+        title_word("title", 2).alias("model"),
+    )
     complete = ~(parse.is_blank_or_null("price") | parse.is_blank_or_null("year") | parse.is_blank_or_null("mileage"))
     malformed = (
-        F.when(~parse.is_decimal_text(price_t), F.lit("price"))
-        .when(~parse.is_integer_text("year"), F.lit("year"))
-        .when(~parse.is_integer_text("mileage"), F.lit("mileage"))
+        F.when(~F.col("_p_fmt"), F.lit("price"))
+        .when(~F.col("_y_fmt"), F.lit("year"))
+        .when(~F.col("_m_fmt"), F.lit("mileage"))
         .when(F.col("_date").isNull(), F.lit("parsing_date"))
     )
-    price_ok = price_v.isNotNull() & (price_v > bounds.min_price) & (price_v < bounds.max_price)
-    year_ok = year_v.isNotNull() & year_v.between(bounds.min_year, bounds.max_year)
-    mileage_ok = mileage_v.isNotNull() & (mileage_v >= bounds.min_mileage) & (mileage_v < bounds.max_mileage)
+    p, y, m = F.col("_p_val"), F.col("_y_val"), F.col("_m_val")
+    price_ok = p.isNotNull() & (p > bounds.min_price) & (p < bounds.max_price)
+    year_ok = y.isNotNull() & y.between(bounds.min_year, bounds.max_year)
+    mileage_ok = m.isNotNull() & (m >= bounds.min_mileage) & (m < bounds.max_mileage)
 
     def too_long(c: Column, limit: int) -> Column:
         return F.coalesce(F.length(c) > limit, F.lit(False))
@@ -78,29 +90,26 @@ def annotate(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
         | too_long(F.col("seller_type"), bounds.max_name_width)
         | too_long(F.col("city"), bounds.max_city_width)
     )
-    out = raw.select(
-        *raw.columns,
-        date_v.alias("_date"),
-        title_word("title", 1).alias("brand"),
-        title_word("title", 2).alias("model"),
-        F.when(price_ok, F.round(price_v, 2).cast("decimal(12,2)")).alias("_price"),
-        F.when(year_ok, year_v.cast("int")).alias("_year"),
-        F.when(mileage_ok, mileage_v.cast("int")).alias("_mileage"),
-        complete.alias("_complete"),
-        price_ok.alias("_price_ok"),
-        year_ok.alias("_year_ok"),
-        mileage_ok.alias("_mileage_ok"),
-    )
-    out = out.withColumn("_malformed", F.when(F.col("_complete"), malformed))
+    bad = F.when(complete, malformed)
     reason = (
-        F.when(~F.col("_complete"), F.lit("incomplete"))
-        .when(F.col("_malformed").isNotNull(), F.lit("malformed"))
-        .when(~F.col("_price_ok"), F.lit("price_range"))
-        .when(~F.col("_year_ok"), F.lit("year_range"))
-        .when(~F.col("_mileage_ok"), F.lit("mileage_range"))
+        F.when(~complete, F.lit("incomplete"))
+        .when(bad.isNotNull(), F.lit("malformed"))
+        .when(~price_ok, F.lit("price_range"))
+        .when(~year_ok, F.lit("year_range"))
+        .when(~mileage_ok, F.lit("mileage_range"))
         .when(wide, F.lit("too_wide"))
     )
-    return out.withColumn("_reason", reason).drop("_complete", "_price_ok", "_year_ok", "_mileage_ok")
+    return parsed.select(
+        *raw.columns,
+        "_date",
+        "brand",
+        "model",
+        F.when(price_ok, F.round(p, 2).cast("decimal(12,2)")).alias("_price"),
+        F.when(year_ok, y.cast("int")).alias("_year"),
+        F.when(mileage_ok, m.cast("int")).alias("_mileage"),
+        bad.alias("_malformed"),
+        reason.alias("_reason"),
+    )
 
 
 _CLEAN_FIELDS = (
@@ -117,10 +126,8 @@ _CLEAN_FIELDS = (
 )
 
 
-def _row_struct() -> Column:
-    """The nine raw fields followed by the parsed ones, as one comparable struct."""
-    names = list(LISTING_FIELDS) + ["_date", "brand", "model", "_year", "_price", "_mileage"]
-    return F.struct(*[F.col(n) for n in names])
+# The nine raw fields followed by the parsed ones: a row as one comparable struct.
+_ROW_FIELDS = (*LISTING_FIELDS, "_date", "brand", "model", "_year", "_price", "_mileage")
 
 
 def valid_rows(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
@@ -131,17 +138,20 @@ def valid_rows(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
 def cleaned_rows(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, within: Sequence[str] = ()) -> DataFrame:
     """Cleaned rows without id and created_at, in one shuffle.
 
+    Valid rows are grouped by ``(url, parsing_date)``, all others (and rows
+    without a url) by the whole row; a group is kept when its smallest and
+    largest row are the same valid row.  Deciding validity after the
+    aggregation keeps each text parsed once, in the scan's projection.
     ``within`` names columns (such as ``source_file``) that split the input
     into parts cleaned separately; they are kept in the output.
     """
     within = list(within)
-    valid = annotate(raw, bounds).where(F.col("_reason").isNull())
-    row = _row_struct()
-    # Group key: (url, date) for rows with a url, the whole row otherwise.
-    by_row = F.when(F.col("url").isNull(), F.struct(*[F.col(n) for n in LISTING_FIELDS]))
+    a = annotate(raw, bounds)
+    row = F.struct(F.col("_reason"), *[F.col(c) for c in _ROW_FIELDS])
+    by_row = F.when(F.col("url").isNull() | F.col("_reason").isNotNull(), F.struct(*[F.col(n) for n in LISTING_FIELDS]))
     keys = [*within, F.col("url").alias("_u"), F.col("parsing_date").alias("_d"), by_row.alias("_k")]
-    grouped = valid.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    kept = grouped.where(F.col("_lo").eqNullSafe(F.col("_hi")))
+    grouped = a.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    kept = grouped.where(F.col("_lo").eqNullSafe(F.col("_hi")) & F.col("_lo._reason").isNull())
     return kept.select(*within, *[F.col(f"_lo.{src}").alias(dst) for src, dst in _CLEAN_FIELDS])
 
 
