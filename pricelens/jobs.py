@@ -46,7 +46,7 @@ def _cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.stage_listings(tables.raw_listings(spark, source_dir, parallel=False))
+    return staging.stage_listings(_raw(spark, source_dir))
 
 
 def staging_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -365,7 +365,7 @@ def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.incremental_file_load(tables.raw_listings(spark, source_dir, parallel=False))
+    return staging.incremental_file_load(_raw(spark, source_dir))
 
 
 def stream_stage_feed(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ row counts are a table with one row per partition, so the running offsets are
 computed over a table bounded by the partition count and broadcast back.
 
 The count job and the numbering job evaluate the input twice; both must see
-the same partitions.  A file scan without a shuffle is stable already; any
-other input is first checkpointed to the session's checkpoint folder, which
-also cuts its lineage.
+partitions of the same sizes (the order inside a partition may differ).  A
+file scan is stable, and so is a round-robin ``repartition(n)`` of one, which
+Spark makes deterministic by sorting before distributing; any other input is
+first checkpointed to the session's checkpoint folder, which also cuts its
+lineage.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ def with_dense_id(df: DataFrame, name: str = "id", stable: bool = False) -> Data
     """Prepend a column ``name`` numbering the rows 1..n in an open order.
 
     ``stable=True`` states that the input's partitions are reproducible (a
-    plain scan and projection); otherwise the input is checkpointed first.
+    scan, possibly round-robin repartitioned, and projections); otherwise the
+    input is checkpointed first.
     """
     cols = df.columns
     if not stable:

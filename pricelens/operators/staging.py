@@ -32,8 +32,9 @@ def staging_projection(raw: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
 def stage_listings(raw: DataFrame, stable_input: bool = True) -> DataFrame:
     """Every raw row, unfiltered and repeats included, shaped as the staging layer.
 
-    ``stable_input`` states that ``raw`` is a plain scan (the usual case), so
-    ids can be numbered without materialising it first.
+    ``stable_input`` states that ``raw`` is a scan, possibly round-robin
+    repartitioned (the usual case), so ids can be numbered without
+    materialising it first.
     """
     return with_dense_id(staging_projection(raw), "id", stable=stable_input).select(*STAGING_COLUMNS)
 
