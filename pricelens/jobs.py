@@ -402,3 +402,8 @@ def stream_daily_model_counts(spark: SparkSession, source_dir: str) -> DataFrame
 
 def canonical_brand_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return canonical.canonical_titles(_raw(spark, source_dir))
+
+
+def canonical_price_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return canonical.canonical_price_mart(cleaning.cleaned_rows(raw), raw)

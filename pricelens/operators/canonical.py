@@ -99,3 +99,16 @@ def _display_names(norm: DataFrame) -> DataFrame:
     out = spell("_brand", "brand", norm)
     out = spell("_model", "model", out)
     return out.withColumn("model", F.coalesce("model", F.lit("")))
+
+
+def canonical_price_mart(cleaned: DataFrame, raw: DataFrame) -> DataFrame:
+    """Mart statistics per canonical brand and model, merging spelling variants.
+
+    Each cleaned row takes the canonical names of its title; the join is on
+    the distinct-title table, which adaptive execution broadcasts when small.
+    """
+    from pricelens.operators.marts import grouped_price_stats
+
+    names = canonical_titles(raw).select("title", "canonical_brand", "canonical_model")
+    rows = cleaned.join(names, "title")
+    return grouped_price_stats(rows, ["canonical_brand", "canonical_model"])
