@@ -31,7 +31,7 @@ from pricelens.operators import (
 )
 from pricelens.plans import refresh
 from pricelens.schemas import LISTING_FIELDS
-from pricelens.session import checkpoint_dir
+from pricelens.session import checkpoint_dir, materialize
 from pricelens.sources import tables
 from pricelens.streaming import feed as feed_streams
 
@@ -41,8 +41,8 @@ def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned rows without ids: what every downstream report reads."""
-    return cleaning.cleaned_rows(_raw(spark, source_dir))
+    """Cleaned rows without ids, stored once: what every downstream report reads."""
+    return materialize(cleaning.cleaned_rows(_raw(spark, source_dir)))
 
 
 def stage_listings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def mileage_band_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def depreciation_curve(spark: SparkSession, source_dir: str) -> DataFrame:
-    by_year = marts.grouped_price_stats(_cleaned(spark, source_dir), ["brand", "model", "year"])
+    by_year = materialize(marts.grouped_price_stats(_cleaned(spark, source_dir), ["brand", "model", "year"]))
     return trends.depreciation_curve(by_year)
 
 
@@ -405,5 +405,4 @@ def canonical_brand_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def canonical_price_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = _raw(spark, source_dir)
-    return canonical.canonical_price_mart(cleaning.cleaned_rows(raw), raw)
+    return canonical.canonical_price_mart(_cleaned(spark, source_dir), _raw(spark, source_dir))

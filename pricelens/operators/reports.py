@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import money_mean, share_pct, to_cents, whole_mean
 from pricelens.operators.ranks import group_key, group_price_stats, with_rank
+from pricelens.session import materialize
 
 # Ceiling for descending ranks of prices in cents (prices stay below 10^11 cents).
 _CENTS_CEILING = 10**11
@@ -77,8 +78,8 @@ def price_ranking_full(
 
 def city_market(cleaned: DataFrame, by: str = "city") -> DataFrame:
     """Per city: count, mean price and mileage, market share and price rank."""
-    stats = group_price_stats(cleaned, [by], median=False, extremes=False)
-    total = cleaned.agg(F.count(F.lit(1)).alias("_all"))
+    stats = materialize(group_price_stats(cleaned, [by], median=False, extremes=False))
+    total = stats.agg(F.sum("listings_count").alias("_all"))
     stats = stats.crossJoin(F.broadcast(total)).select(
         by,
         "listings_count",
@@ -122,7 +123,7 @@ def outliers_by_model(cleaned: DataFrame, threshold: float = 2.0, keys: Sequence
 def top_models(cleaned: DataFrame, k: int = 10, keys: Sequence[str] = ("brand", "model")) -> DataFrame:
     """Groups whose count rank (1 + groups with a larger count) is at most k."""
     keys = list(keys)
-    counts = cleaned.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings_count"))
+    counts = materialize(cleaned.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings_count")))
     desc = F.lit(_COUNT_CEILING) - F.col("listings_count")
     ranked = with_rank(counts, [], desc, "rank", max_rank=k)
     return ranked.select(*keys, "listings_count", F.col("rank").cast("long")).orderBy("rank", *keys)
@@ -152,7 +153,7 @@ def shares_within(cleaned: DataFrame, outer: Sequence[str], inner: Sequence[str]
 
 def model_share_by_city(cleaned: DataFrame) -> DataFrame:
     """Each (brand, model)'s share of its city's listings and its rank in the city."""
-    shares = shares_within(cleaned, ["city"], ["brand", "model"])
+    shares = materialize(shares_within(cleaned, ["city"], ["brand", "model"]))
     desc = F.lit(_COUNT_CEILING) - F.col("listings_count")
     ranked = with_rank(shares, ["city"], desc, "rank_in_city")
     return ranked.select("city", "brand", "model", "listings_count", "share", F.col("rank_in_city").cast("long"))

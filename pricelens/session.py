@@ -44,3 +44,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def materialize(df):
+    """Store ``df`` in the checkpoint folder and return a frame reading it back.
+
+    Used where one result feeds several branches of a plan (Spark does not
+    reuse a shuffle whose branches prune different columns), so upstream work
+    such as cleaning runs once, as a stored layer would.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
