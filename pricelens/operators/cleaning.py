@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import parse
@@ -223,19 +223,25 @@ def width_violations(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFra
 
 def duplicate_urls(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """(url, parsing_date) pairs held by two or more distinct valid rows."""
-    valid = annotate(distinct_raw(raw), bounds).where(F.col("_reason").isNull() & F.col("url").isNotNull())
-    return (
-        valid.groupBy("url", F.col("_date").alias("parsing_date"))
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .where(F.col("n_rows") > 1)
-    )
+    a = annotate(distinct_raw(raw), bounds)
+    held = F.count_if(F.col("_reason").isNull())
+    per_key = a.where(F.col("url").isNotNull()).groupBy("url", F.col("_date").alias("parsing_date")).agg(held.alias("n_rows"))
+    return per_key.where(F.col("n_rows") > 1)
 
 
 def rejected_listings(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
-    """Every distinct raw row the cleaned layer leaves out, with its first broken rule."""
+    """Every distinct raw row the cleaned layer leaves out, with its first broken rule.
+
+    Valid rows with a url are counted per (url, parsing_date) in a window;
+    every other row is a window partition of its own.
+    """
     a = annotate(distinct_raw(raw), bounds)
-    dup_key = F.when(F.col("_reason").isNull() & F.col("url").isNotNull(), F.struct("url", "_date"))
-    holders = a.where(dup_key.isNotNull()).groupBy(dup_key.alias("_key")).agg(F.count(F.lit(1)).alias("_holders"))
-    joined = a.withColumn("_key", dup_key).join(holders.where(F.col("_holders") > 1), "_key", "left")
-    reason = F.coalesce(F.col("_reason"), F.when(F.col("_holders").isNotNull(), F.lit("duplicate_url")))
-    return joined.where(reason.isNotNull()).select(*LISTING_FIELDS, reason.alias("reason"))
+    valid_with_url = F.col("_reason").isNull() & F.col("url").isNotNull()
+    key = F.struct(
+        F.when(valid_with_url, F.col("url")).alias("url"),
+        F.when(valid_with_url, F.col("_date")).alias("day"),
+        F.when(~valid_with_url, F.struct(*[F.col(c) for c in LISTING_FIELDS])).alias("row"),
+    )
+    counted = a.withColumn("_holders", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    reason = F.coalesce(F.col("_reason"), F.when(valid_with_url & (F.col("_holders") > 1), F.lit("duplicate_url")))
+    return counted.select(*LISTING_FIELDS, reason.alias("reason")).where(F.col("reason").isNotNull())
