@@ -10,7 +10,6 @@ error mode.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelens.operators import (
     approx,
@@ -406,3 +405,7 @@ def canonical_brand_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def canonical_price_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return canonical.canonical_price_mart(_cleaned(spark, source_dir), _raw(spark, source_dir))
+
+
+def relisting_price_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return relisting.relisting_price_change(_cleaned(spark, source_dir))

@@ -130,11 +130,6 @@ _CLEAN_FIELDS = (
 _ROW_FIELDS = (*LISTING_FIELDS, "_date", "brand", "model", "_year", "_price", "_mileage")
 
 
-def valid_rows(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
-    """Distinct raw rows that pass every rule before the url check (annotated)."""
-    return annotate(raw, bounds).where(F.col("_reason").isNull())
-
-
 def cleaned_rows(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, within: Sequence[str] = ()) -> DataFrame:
     """Cleaned rows without id and created_at, in one shuffle.
 

@@ -12,7 +12,7 @@ each round's labels are checkpointed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.text import fold
@@ -87,12 +87,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def relisted_cars(cleaned: DataFrame, tolerance: int = 500) -> DataFrame:
-    """One row per group of two or more urls judged to be the same car."""
+def car_members(cleaned: DataFrame, tolerance: int = 500) -> DataFrame:
+    """Urls of cars listed more than once: url, car label, span and first/last price."""
     profiles = url_profiles(cleaned)
     comps = connected_components(relisting_links(profiles, tolerance))
+    prices = cleaned.where(F.col("url").isNotNull()).groupBy("url").agg(
+        F.min_by("price_rub", "parsing_date").alias("first_price"),
+        F.max_by("price_rub", "parsing_date").alias("last_price"),
+    )
     members = comps.join(profiles.select("url", "first_seen", "last_seen"), comps["node"] == profiles["url"])
-    per = members.groupBy("label").agg(
+    return members.select("url", F.col("label").alias("car"), "first_seen", "last_seen").join(prices, "url")
+
+
+def relisted_cars(cleaned: DataFrame, tolerance: int = 500) -> DataFrame:
+    """One row per group of two or more urls judged to be the same car."""
+    members = car_members(cleaned, tolerance)
+    per = members.groupBy("car").agg(
         F.min(F.struct("first_seen", "url")).alias("_first"),
         F.count(F.lit(1)).alias("n_urls"),
         F.min("first_seen").alias("first_seen"),
@@ -101,3 +111,34 @@ def relisted_cars(cleaned: DataFrame, tolerance: int = 500) -> DataFrame:
     return per.where(F.col("n_urls") >= 2).select(
         F.col("_first.url").alias("first_url"), "n_urls", "first_seen", "last_seen"
     )
+
+
+def relisting_price_change(cleaned: DataFrame, tolerance: int = 500) -> DataFrame:
+    """For each relisting of a car, the price at the old url's last sighting and the new url's first.
+
+    Urls of one car are taken in order of first sighting (then url text); a
+    window per car holds only that car's urls.
+    """
+    from pricelens.functions.numeric import ratio_pct
+
+    members = car_members(cleaned, tolerance)
+    order = Window.partitionBy("car").orderBy("first_seen", "url")
+    paired = (
+        members.withColumn("previous_url", F.lag("url").over(order))
+        .withColumn("previous_last_seen", F.lag("last_seen").over(order))
+        .withColumn("previous_price", F.lag("last_price").over(order))
+        .withColumn("first_url", F.first("url").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("previous_url").isNotNull())
+    )
+    change = F.col("first_price") - F.col("previous_price")
+    return paired.select(
+        "first_url",
+        "previous_url",
+        "url",
+        "previous_last_seen",
+        "first_seen",
+        "previous_price",
+        "first_price",
+        change.cast("decimal(13,2)").alias("change"),
+        ratio_pct(change, F.col("previous_price"), 2, 10).alias("change_pct"),
+    )

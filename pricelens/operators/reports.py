@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.numeric import money_mean, share_pct, to_cents, whole_mean
+from pricelens.functions.numeric import money_mean, share_pct, to_cents
 from pricelens.operators.ranks import group_key, group_price_stats, with_rank
 from pricelens.session import materialize
 

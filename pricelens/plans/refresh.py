@@ -17,6 +17,7 @@ validation leaves the previous layers as they were.
 from __future__ import annotations
 
 import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

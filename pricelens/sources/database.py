@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def publish_table(df: DataFrame, url: str, table: str, properties: Mapping[str, str], batch_size: int = 10_000) -> None:
@@ -63,8 +62,3 @@ def read_by_id_ranges(
         numPartitions=max(1, partitions),
         properties=dict(properties),
     ).select("*")
-
-
-def normalise_columns(df: DataFrame) -> DataFrame:
-    """Lower-case column names, as databases may upper-case unquoted names."""
-    return df.select(*[F.col(f"`{c}`").alias(c.lower()) for c in df.columns])

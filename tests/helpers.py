@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.schemas import LISTING_FIELDS, RAW_SCHEMA
+from pricelens.schemas import RAW_SCHEMA
 
 
 def raw_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -42,4 +42,4 @@ GOLDEN = [
     ("8", "u8", "Gamma", "1990", "1100000", "999999", "Казань", "private", "2024-06-01"),
 ]
 
-__all__ = ["raw_rows", "listing", "GOLDEN", "LISTING_FIELDS"]
+__all__ = ["raw_rows", "listing", "GOLDEN"]

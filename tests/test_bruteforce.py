@@ -183,3 +183,13 @@ def test_fair_price_model_beats_baseline_and_reloads(spark, data_dir, scratch_di
 
 def test_job_wrappers_exist():
     assert callable(jobs.fair_price_model) and callable(jobs.relisted_cars)
+
+
+def test_relisting_price_change_pairs_each_relisting(cleaned):
+    cars = relisting.relisted_cars(cleaned).collect()
+    changes = relisting.relisting_price_change(cleaned).collect()
+    assert len(changes) == sum(c.n_urls - 1 for c in cars)
+    assert {c.first_url for c in changes} == {c.first_url for c in cars}
+    for c in changes:
+        assert c.change == c.first_price - c.previous_price
+        assert c.previous_last_seen < c.first_seen or c.previous_url != c.url
