@@ -85,3 +85,31 @@ def test_current_listings_stream(spark, scratch_dir):
     _run_stream(spark, msgs, landing, lambda s: feed_streams.current_listings_stream(s, table, ckpt))
     got = {r.msg_key for r in feed.live_listings(spark.read.parquet(table).drop("key_bucket")).collect()}
     assert got == {"u1", "u3", "u4"}
+
+
+def test_stage_stream_once_per_message_with_quarantine(spark, scratch_dir):
+    msgs = _messages(spark)
+    landing = os.path.join(scratch_dir, "landing")
+    staging, quarantine = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "quarantine")
+    ckpt = os.path.join(scratch_dir, "ckpt")
+    _run_stream(spark, msgs.where("msg_offset < 102"), landing,
+                lambda s: feed_streams.stage_feed_stream(s, staging, quarantine, ckpt))
+    _run_stream(spark, msgs.where("msg_offset >= 102"), landing,
+                lambda s: feed_streams.stage_feed_stream(s, staging, quarantine, ckpt))
+    cols = [*feed.MESSAGE_COLUMNS, *KEYS]
+    got = sorted(tuple(r) for r in spark.read.parquet(staging).select(*cols).collect())
+    want = sorted(tuple(r) for r in feed.stage_feed(msgs).collect())
+    assert got == want
+    assert [r.msg_offset for r in spark.read.parquet(quarantine).collect()] == [102]
+
+
+def test_daily_counts_stream_equals_batch(spark, scratch_dir):
+    msgs = _messages(spark)
+    landing = os.path.join(scratch_dir, "landing")
+    state, counts = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "counts")
+    ckpt = os.path.join(scratch_dir, "ckpt")
+    _run_stream(spark, msgs, landing, lambda s: feed_streams.daily_model_counts_stream(s, state, counts, ckpt))
+    cols = ["parsing_date", "brand", "model", "listings_count", "avg_price"]
+    got = sorted(tuple(r) for r in spark.read.parquet(counts).select(*cols).collect())
+    want = sorted(tuple(r) for r in feed.daily_model_counts(feed.stage_feed(msgs)).collect())
+    assert got == want and len(want) == 1  # the four-day-late message is dropped
