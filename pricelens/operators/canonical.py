@@ -74,7 +74,7 @@ def canonical_titles(raw: DataFrame, drop: float = 0.2) -> DataFrame:
     norm = norm.join(two_word.select("_w1", F.lit(2).alias("_bw")), F.try_element_at("_core", F.lit(1)) == F.col("_w1"), "left")
     bw = F.coalesce(F.col("_bw"), F.lit(1))
     norm = norm.withColumn("_brand", F.array_join(F.slice("_core", 1, bw), " ")).withColumn(
-        "_model", F.array_join(F.slice("_core", bw + 1, 100_000), " ")
+        "_model", F.array_join(F.slice("_core", bw + 1, F.size("_core") - bw), " ")
     )
     spelled = _display_names(norm)
     return spelled.select("title", F.col("brand").alias("canonical_brand"), F.col("model").alias("canonical_model"), "n_rows")

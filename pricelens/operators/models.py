@@ -199,8 +199,10 @@ def fair_price_evaluation(cleaned: DataFrame, split_date: str = "2024-06-01") ->
 
     med_model = exact_quantiles(scored.where(F.col("price_rub") > 0), [], ape("prediction"), {"m": 0.5})
     med_base = exact_quantiles(base.where(F.col("price_rub") > 0), [], ape("baseline"), {"m": 0.5})
-    counts = train.agg(F.count(F.lit(1)).alias("train_rows")).crossJoin(test.agg(F.count(F.lit(1)).alias("test_rows")))
-    out = counts.crossJoin(med_model.select((F.col("m").cast("double") / 1e12).alias("median_ape"))).crossJoin(
-        med_base.select((F.col("m").cast("double") / 1e12).alias("baseline_ape"))
+    out = cleaned.sparkSession.range(1).select(
+        train.agg(F.count(F.lit(1))).scalar().alias("train_rows"),
+        test.agg(F.count(F.lit(1))).scalar().alias("test_rows"),
+        med_model.select(F.col("m").cast("double") / 1e12).scalar().alias("median_ape"),
+        med_base.select(F.col("m").cast("double") / 1e12).scalar().alias("baseline_ape"),
     )
     return out, model

@@ -26,6 +26,15 @@ def _global_stats(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach every column of a one-row frame to each row, as scalar subqueries.
+
+    Spark merges the subqueries over one plan into a single aggregation and
+    runs it once, so no join is planned.
+    """
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
+
+
 def _percentile(rank: Column, n: Column) -> Column:
     return F.when(n > 1, (rank - 1).cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0))
 
@@ -46,8 +55,7 @@ def price_ranking(cleaned: DataFrame, k: int | None = 10) -> DataFrame:
         return price_ranking_full(cleaned, columns=("id", "title", "price_rub", "mileage_km", "city"))
     top = cleaned.select("id", "title", "price_rub", "mileage_km", "city").orderBy("price_rub", "id").limit(k)
     ranked = top.withColumn("price_rank", F.rank().over(Window.orderBy("price_rub")).cast("long"))
-    stats = _global_stats(cleaned)
-    out = ranked.crossJoin(F.broadcast(stats))
+    out = with_scalars(ranked, _global_stats(cleaned))
     return out.select(
         "id",
         "title",
@@ -67,7 +75,7 @@ def price_ranking_full(
     """Every cleaned listing with its global price rank, percentile and deviation."""
     base = cleaned.select(*columns)
     ranked = with_rank(base, [], to_cents("price_rub"), "price_rank")
-    out = ranked.crossJoin(F.broadcast(_global_stats(cleaned)))
+    out = with_scalars(ranked, _global_stats(cleaned))
     return out.select(
         *columns,
         F.col("price_rank").cast("long").alias("price_rank"),
@@ -80,7 +88,7 @@ def city_market(cleaned: DataFrame, by: str = "city") -> DataFrame:
     """Per city: count, mean price and mileage, market share and price rank."""
     stats = materialize(group_price_stats(cleaned, [by], median=False, extremes=False))
     total = stats.agg(F.sum("listings_count").alias("_all"))
-    stats = stats.crossJoin(F.broadcast(total)).select(
+    stats = with_scalars(stats, total).select(
         by,
         "listings_count",
         "avg_price",
@@ -96,8 +104,7 @@ def city_market(cleaned: DataFrame, by: str = "city") -> DataFrame:
 
 def price_outliers(cleaned: DataFrame, threshold: float = 2.0) -> DataFrame:
     """Listings more than ``threshold`` sample deviations from the global mean."""
-    stats = _global_stats(cleaned)
-    joined = cleaned.crossJoin(F.broadcast(stats))
+    joined = with_scalars(cleaned, _global_stats(cleaned))
     return _z_filter(joined, threshold, ["id", "title", "price_rub", "mileage_km", "city"])
 
 
