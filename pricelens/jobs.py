@@ -40,8 +40,17 @@ def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned rows without ids, stored once: what every downstream report reads."""
-    return materialize(cleaning.cleaned_rows(_raw(spark, source_dir)))
+    """Cleaned rows without ids, for jobs that read them once."""
+    return cleaning.cleaned_rows(_raw(spark, source_dir))
+
+
+def _stored_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned rows stored once, for jobs whose plans read them in several branches.
+
+    Spark does not share a shuffle between branches that prune different
+    columns, so without storing, each branch would clean the raw rows again.
+    """
+    return materialize(_cleaned(spark, source_dir))
 
 
 def stage_listings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,7 +78,7 @@ def price_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_ranking_full(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.price_ranking_full(_cleaned(spark, source_dir))
+    return reports.price_ranking_full(_stored_cleaned(spark, source_dir))
 
 
 def city_market(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,7 +94,7 @@ def seller_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    cleaned = _cleaned(spark, source_dir)
+    cleaned = _stored_cleaned(spark, source_dir)
     return marts.run_summary(cleaned, marts.price_mart(cleaned))
 
 
@@ -134,19 +143,19 @@ def seller_mix_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cheapest_per_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.cheapest_per_model(_cleaned(spark, source_dir))
+    return reports.cheapest_per_model(_stored_cleaned(spark, source_dir))
 
 
 def price_percentile_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.price_percentile_by_model(_cleaned(spark, source_dir))
+    return reports.price_percentile_by_model(_stored_cleaned(spark, source_dir))
 
 
 def outliers_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.outliers_by_model(_cleaned(spark, source_dir))
+    return reports.outliers_by_model(_stored_cleaned(spark, source_dir))
 
 
 def iqr_outliers_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.iqr_outliers_by_model(_cleaned(spark, source_dir))
+    return reports.iqr_outliers_by_model(_stored_cleaned(spark, source_dir))
 
 
 def price_mart_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,7 +208,7 @@ def approx_price_deciles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_listings_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_distinct_urls_by_day(_cleaned(spark, source_dir))
+    return approx.approx_distinct_urls_by_day(_stored_cleaned(spark, source_dir))
 
 
 def price_regression_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -207,12 +216,12 @@ def price_regression_by_model(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def bargain_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    cleaned = _cleaned(spark, source_dir)
+    cleaned = _stored_cleaned(spark, source_dir)
     return models.bargain_listings(cleaned, models.price_regression_by_model(cleaned))
 
 
 def fair_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    metrics, _ = models.fair_price_evaluation(_cleaned(spark, source_dir))
+    metrics, _ = models.fair_price_evaluation(_stored_cleaned(spark, source_dir))
     return metrics
 
 
@@ -229,15 +238,15 @@ def price_drops(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def days_on_market(spark: SparkSession, source_dir: str) -> DataFrame:
-    return history.days_on_market(_cleaned(spark, source_dir))
+    return history.days_on_market(_stored_cleaned(spark, source_dir))
 
 
 def new_and_delisted_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return history.new_and_delisted_by_day(_cleaned(spark, source_dir))
+    return history.new_and_delisted_by_day(_stored_cleaned(spark, source_dir))
 
 
 def relisted_cars(spark: SparkSession, source_dir: str) -> DataFrame:
-    return relisting.relisted_cars(_cleaned(spark, source_dir))
+    return relisting.relisted_cars(_stored_cleaned(spark, source_dir))
 
 
 def listing_merge_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -299,7 +308,7 @@ def backfill_missed_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def search_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return searches.search_coverage(_cleaned(spark, source_dir), _searches(spark, source_dir))
+    return searches.search_coverage(_stored_cleaned(spark, source_dir), _searches(spark, source_dir))
 
 
 def tracked_search_mart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -408,4 +417,4 @@ def canonical_price_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def relisting_price_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    return relisting.relisting_price_change(_cleaned(spark, source_dir))
+    return relisting.relisting_price_change(_stored_cleaned(spark, source_dir))
