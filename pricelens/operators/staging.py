@@ -48,14 +48,15 @@ def staging_profile(staging: DataFrame, price_col: str = "price_raw") -> DataFra
     """Row count and the lowest, highest and exact mean parsed raw price.
 
     Prices parse as the cleaner reads them (ASCII spaces removed, decimal
-    shape); others are skipped by the statistics but counted as rows.
+    shape); others are skipped by the statistics but counted as rows.  A sum
+    beyond the decimal range gives a NULL mean rather than an error.
     """
     value = parse.decimal_value(parse.price_text(price_col))
     prof = staging.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.min(value).alias("_min"),
         F.max(value).alias("_max"),
-        F.sum(value).alias("_sum"),
+        F.try_sum(value).alias("_sum"),
         F.count(value).alias("_n"),
     )
     return prof.select(
