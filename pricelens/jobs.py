@@ -418,3 +418,7 @@ def canonical_price_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def relisting_price_change(spark: SparkSession, source_dir: str) -> DataFrame:
     return relisting.relisting_price_change(_stored_cleaned(spark, source_dir))
+
+
+def listing_quality_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.listing_quality_flags(_raw(spark, source_dir))

@@ -130,6 +130,42 @@ _CLEAN_FIELDS = (
 _ROW_FIELDS = (*LISTING_FIELDS, "_date", "brand", "model", "_year", "_price", "_mileage")
 
 
+def _kept_groups(raw: DataFrame, bounds: Bounds, within: Sequence[str]) -> DataFrame:
+    """The cleaning aggregation: one row per kept listing, the whole row in ``_lo``."""
+    a = annotate(raw, bounds)
+    row = F.struct(F.col("_reason"), *[F.col(c) for c in _ROW_FIELDS])
+    by_row = F.when(F.col("url").isNull() | F.col("_reason").isNotNull(), F.struct(*[F.col(n) for n in LISTING_FIELDS]))
+    keys = [*within, F.col("url").alias("_u"), F.col("parsing_date").alias("_d"), by_row.alias("_k")]
+    grouped = a.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return grouped.where(F.col("_lo").eqNullSafe(F.col("_hi")) & F.col("_lo._reason").isNull())
+
+
+def listing_quality_flags(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
+    """Per cleaned listing, the repairs its raw text needed to pass the rules.
+
+    Flags: price written with spaces or a fraction, year or mileage padded
+    with spaces, brand not capitalised, title with doubled spaces or text
+    after the year, city or seller type padded with white space.
+    """
+    kept = _kept_groups(raw, bounds, []).select("_lo.*")
+    t = F.col("title")
+    flags = {
+        "price_spaced": F.col("price").contains(" "),
+        "price_fraction": F.col("price").contains("."),
+        "year_padded": F.col("year") != F.trim("year"),
+        "mileage_padded": F.col("mileage") != F.trim("mileage"),
+        "brand_lower_case": F.col("brand") != F.initcap("brand"),
+        "title_double_space": t.contains("  "),
+        "title_extra_text": ~t.rlike(r", [0-9]{4}$"),
+        "city_padded": F.col("city") != F.regexp_replace("city", r"^\s+|\s+$", ""),
+        "seller_type_padded": F.col("seller_type") != F.regexp_replace("seller_type", r"^\s+|\s+$", ""),
+    }
+    cols = [F.coalesce(c, F.lit(False)).alias(n) for n, c in flags.items()]
+    out = kept.select(F.col("url"), F.col("_date").alias("parsing_date"), "brand", "model", *cols)
+    n_flags = sum(F.col(n).cast("int") for n in flags)
+    return out.withColumn("n_flags", n_flags.cast("int"))
+
+
 def cleaned_rows(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, within: Sequence[str] = ()) -> DataFrame:
     """Cleaned rows without id and created_at, in one shuffle.
 
@@ -141,12 +177,7 @@ def cleaned_rows(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, within: Sequen
     into parts cleaned separately; they are kept in the output.
     """
     within = list(within)
-    a = annotate(raw, bounds)
-    row = F.struct(F.col("_reason"), *[F.col(c) for c in _ROW_FIELDS])
-    by_row = F.when(F.col("url").isNull() | F.col("_reason").isNotNull(), F.struct(*[F.col(n) for n in LISTING_FIELDS]))
-    keys = [*within, F.col("url").alias("_u"), F.col("parsing_date").alias("_d"), by_row.alias("_k")]
-    grouped = a.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    kept = grouped.where(F.col("_lo").eqNullSafe(F.col("_hi")) & F.col("_lo._reason").isNull())
+    kept = _kept_groups(raw, bounds, within)
     return kept.select(*within, *[F.col(f"_lo.{src}").alias(dst) for src, dst in _CLEAN_FIELDS])
 
 
