@@ -31,6 +31,7 @@ def listing(i: int, price: str, *, year: str = "2018", mileage: str = "50000", t
     )
 
 
+# Eight made-up listings with hand-checked expected values.
 GOLDEN = [
     ("1", "u1", "Alpha One, 2015", "2015", "1000000", "140000", "Москва", "dealer", "2024-06-01"),
     ("2", "u2", "Alpha One, 2016", "2016", "1000000.0", "120001", "Москва", "private", "2024-06-01"),

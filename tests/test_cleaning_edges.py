@@ -10,6 +10,9 @@ from helpers import listing, raw_rows
 from pricelens.operators import cleaning, marts, profiles, reports
 
 
+# All listings below are made up for the tests; malformed values are deliberate.
+
+
 def kept_prices(spark, rows):
     return sorted(r.price_rub for r in cleaning.cleaned_rows(raw_rows(spark, rows)).collect())
 

@@ -27,7 +27,7 @@ def _messages(spark):
         (100, 0, T0, "u0", _payload(0, "1000")),
         (101, 0, T0 + dt.timedelta(hours=1), "u1", _payload(1, "10000000.0", numbers=True)),
         (101, 0, T0 + dt.timedelta(hours=1), "u1", _payload(1, "10000000.0", numbers=True)),  # redelivered copy
-        (102, 0, T0 + dt.timedelta(hours=2), "u2", '{"listing_id": "2", "url": "u2", "pri'),  # cut off
+        (102, 0, T0 + dt.timedelta(hours=2), "u2", '{"listing_id": "2", "url": "u2", "pri'),  # made-up cut-off payload
         (103, 0, T0 + dt.timedelta(hours=3), "u0", None),  # withdrawal
         (104, 1, T0 + dt.timedelta(days=4), "u3", _payload(3, "2500", date="2024-06-01")),
         (105, 1, T0 + dt.timedelta(hours=5), "u4", '{"listing_id": "4"}'),
