@@ -12,6 +12,7 @@ The jobs take the caller's session as it is. Two things are read from it:
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 # Settings for a production session; tests use the same with fewer partitions.
@@ -34,11 +35,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Uses ``spark.checkpoint.dir`` when the session names one; otherwise a
     ``_checkpoints`` folder under ``spark.sql.warehouse.dir``.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except PySparkException:
+        # a remote (Spark Connect) session: the server applies its own setting
+        return configured or ""
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"

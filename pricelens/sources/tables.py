@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.schemas import LISTING_FIELDS
@@ -20,8 +21,12 @@ def spread(df: DataFrame) -> DataFrame:
     A landed table of many files scans in parallel and is returned as is; a
     single-row-group file would otherwise parse every row in one task.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except PySparkException:
+        return df  # a remote session exposes no partition count; leave the scan as it is
+    if partitions >= parallelism:
         return df
     return df.repartition(parallelism)
 
