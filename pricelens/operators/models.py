@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.ranks import group_key, group_price_stats
+from pricelens.operators.ranks import exact_quantiles, group_key, group_price_stats
 
 REFERENCE_YEAR = 2024
 
@@ -181,8 +181,6 @@ def fair_price_evaluation(cleaned: DataFrame, split_date: str = "2024-06-01") ->
     fitted model.  The baseline predicts each test row's training median for
     its model, or the overall training median.
     """
-    from pricelens.operators.ranks import exact_quantiles
-
     split = F.lit(split_date).cast("date")
     train = cleaned.where(F.col("parsing_date") < split)
     later = cleaned.where(F.col("parsing_date") >= split)

@@ -28,7 +28,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.numeric import cents_to_price
+from pricelens.functions.numeric import cents_to_price, money_mean, to_cents, whole_mean
 
 GROUP = "_g"
 VALUE = "_v"
@@ -175,8 +175,6 @@ def group_price_stats(
     extra ``quantiles`` in roubles as decimal(14,4).  Means are exact and all
     rounding is half away from zero.
     """
-    from pricelens.functions.numeric import money_mean, whole_mean, to_cents
-
     sums = {"_msum": F.col("mileage_km").cast("long")} if mileage else {}
     hist = value_histogram(cleaned, keys, to_cents("price_rub"), sums)
     probs = {"_median": 0.5} if median else {}
