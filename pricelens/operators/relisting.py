@@ -3,11 +3,19 @@
 Two urls are linked when their last snapshots agree on brand, model, year,
 city and seller type (trimmed, lower-cased), their mileages differ by at
 most ``tolerance`` km and one url's span of sightings ends before the other
-begins.  Candidate pairs come from an equi-join on the profile and a mileage
-band (each url probes its own band and the two neighbours), so only pairs
-within the tolerance are ever formed.  Cars are the connected components of
-the links, found by iterative minimum-label propagation over the edge list;
-each round's labels are checkpointed.
+begins.  Cars are the connected components of these links.
+
+No pairs are enumerated.  Mileage is cut into bands half the tolerance wide:
+
+* urls in the same or adjacent bands are always close enough, and inside such
+  a two-band window the links form one star around the url that ends first
+  plus isolated urls, a closed form computed with aggregations;
+* urls two bands apart are swept in mileage order per profile and band
+  (a grouped pandas step), merging groups through each url, one edge per merge;
+* urls further apart never link.
+
+The edges are linear in the urls and give the same components as all links.
+Components come from minimum-label propagation, checkpointed each round.
 """
 
 from __future__ import annotations
@@ -47,25 +55,131 @@ def url_profiles(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def _window_stars(nodes: DataFrame) -> DataFrame:
+    """Edges within complete windows: bands k and k + 1 of one profile.
+
+    Any two urls there are within the tolerance, so the window's links form
+    one star-shaped component plus isolated urls: ``c`` is the url that ends
+    first, every url starting after ``c`` ends links to it, and every other
+    url (all of them overlap ``c``'s last day, hence each other) joins when it
+    ends before some member of that star starts.
+    """
+    windows = nodes.select("*", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("win"))
+    key = ["profile", "win"]
+    centre = windows.groupBy(*key).agg(
+        F.min(F.struct("l", "url")).alias("_c"),
+    ).select(*key, F.col("_c.url").alias("c"), F.col("_c.l").alias("lc"))
+    w = windows.join(centre, key)
+    in_star = (F.col("f") > F.col("lc")) | (F.col("url") == F.col("c"))
+    reach = w.groupBy(*key).agg(F.max(F.when(in_star, F.col("f"))).alias("reach"))
+    members = w.join(reach, key).where(in_star | (F.col("l") < F.col("reach")))
+    return members.where(F.col("url") != F.col("c")).select(F.col("c").alias("a"), F.col("url").alias("b"))
+
+
+_SWEEP_SCHEMA = "a string, b string"
+
+
+def _two_apart_sweep():
+    """The sweep for urls two bands apart, built as a closure.
+
+    Being local, the function travels to the Python workers by value and
+    needs nothing from this package there.
+    """
+
+    def sweep(urls, miles, firsts, lasts, sides, tol):
+        """Edges for one profile's urls two bands apart (band k against k + 2).
+
+        A link needs ``m_b - m_a <= tolerance`` and disjoint spans.  Sweeping in
+        mileage order, each url of band k meets the groups formed so far by band
+        k + 2 urls within reach; groups are merged through it when one of their
+        members starts after it ends (or ends before it starts).  A union-find
+        records the merges; each url is emitted once, linked to its local root.
+        """
+        import heapq
+
+        events = sorted(
+            (m + tol if side == 0 else m, 1 if side == 0 else 0, u, f, l)
+            for u, m, f, l, side in zip(urls, miles, firsts, lasts, sides)
+        )
+        parent = {}
+
+        def root(u):
+            while parent.setdefault(u, u) != u:
+                parent[u] = parent[parent[u]]
+                u = parent[u]
+            return u
+
+        late, early = [], []  # heaps of groups: (-latest start, member) and (earliest end, member)
+        for _, kind, url, f, l in events:
+            if kind == 0:
+                heapq.heappush(late, (-f, url))
+                heapq.heappush(early, (l, url))
+                continue
+            best = None
+            while late and -late[0][0] > l:
+                neg, member = heapq.heappop(late)
+                parent[root(member)] = root(url)
+                best = neg if best is None else min(best, neg)
+            if best is not None:
+                heapq.heappush(late, (best, url))
+            first = None
+            while early and early[0][0] < f:
+                end, member = heapq.heappop(early)
+                parent[root(member)] = root(url)
+                first = end if first is None else min(first, end)
+            if first is not None:
+                heapq.heappush(early, (first, url))
+        return [(u, root(u)) for u in list(parent) if root(u) != u]
+
+    def sweep_bucket(pdf):
+        """Run the sweep on every (profile, band) group of a hash bucket."""
+        import pandas as pd
+
+        pdf = pdf.sort_values(["pkey", "grp"], kind="stable")
+        keys = list(zip(pdf["pkey"], pdf["grp"]))
+        cols = [pdf[c].tolist() for c in ("url", "m", "f", "l", "side")]
+        tol = int(pdf["tol"].iloc[0]) if len(pdf) else 0
+        edges, start = [], 0
+        for i in range(1, len(keys) + 1):
+            if i == len(keys) or keys[i] != keys[start]:
+                edges.extend(sweep(*[c[start:i] for c in cols], tol))
+                start = i
+        return pd.DataFrame(edges, columns=["a", "b"], dtype=object)
+
+    return sweep_bucket
+
+
 def relisting_links(profiles: DataFrame, tolerance: int = 500) -> DataFrame:
-    """Edges (a, b), a < b, between urls that may be the same car relisted."""
-    band = F.floor(F.col("mileage_km") / tolerance).cast("long")
-    left = profiles.select(
-        F.col("url").alias("a"), F.col("first_seen").alias("af"), F.col("last_seen").alias("al"),
-        "profile", F.col("mileage_km").alias("am"), band.alias("band"),
-    )
-    right = profiles.select(
-        F.col("url").alias("b"), F.col("first_seen").alias("bf"), F.col("last_seen").alias("bl"),
-        "profile", F.col("mileage_km").alias("bm"),
-        F.explode(F.array(band - 1, band, band + 1)).alias("band"),
+    """Edges whose components are exactly the cars: linked urls end up connected.
+
+    Bands are half the tolerance wide.  Urls in the same or adjacent bands are
+    always within the tolerance and are handled by closed-form windows; urls
+    two bands apart are swept per profile and band; urls further apart never
+    link.  The edge count is linear in the urls.
+    """
+    width = tolerance / 2
+    nodes = profiles.select(
+        "url",
+        "profile",
+        F.col("mileage_km").alias("m"),
+        F.unix_date("first_seen").alias("f"),
+        F.unix_date("last_seen").alias("l"),
+        F.floor(F.col("mileage_km") / F.lit(width)).cast("long").alias("band"),
     )
-    pairs = left.join(right, ["profile", "band"])
-    linked = (
-        (F.col("a") < F.col("b"))
-        & (F.abs(F.col("am") - F.col("bm")) <= tolerance)
-        & ((F.col("al") < F.col("bf")) | (F.col("bl") < F.col("af")))
+    stars = _window_stars(nodes)
+    pairs = nodes.select("*", F.col("band").alias("grp"), F.lit(0).alias("side")).unionByName(
+        nodes.select("*", (F.col("band") - 2).alias("grp"), F.lit(1).alias("side"))
     )
-    return pairs.where(linked).select("a", "b")
+    # many small (profile, band) groups per pandas call: hash buckets, each a
+    # bounded share of the rows; the profile travels as its exact JSON text
+    buckets = 2 * int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.select(
+        "url", "m", "f", "l", "grp", "side",
+        F.to_json("profile").alias("pkey"),
+        F.lit(tolerance).alias("tol"),
+    ).withColumn("bucket", F.pmod(F.xxhash64("pkey", "grp"), F.lit(buckets)))
+    swept = pairs.groupBy("bucket").applyInPandas(_two_apart_sweep(), _SWEEP_SCHEMA)
+    return stars.unionByName(swept)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def test_least_squares(cleaned, rows):
     assert set(got) == expected
 
 
-def test_relisted_cars_components(cleaned, rows):
+def _brute_cars(rows):
     per_url = defaultdict(list)
     for r in rows:
         if r["url"] is not None:
@@ -83,9 +83,8 @@ def test_relisted_cars_components(cleaned, rows):
     prof = {}
     for url, rs in per_url.items():
         last = max(rs, key=lambda r: r["parsing_date"])
-        fold = _fold
         prof[url] = (
-            (fold(last["brand"]), fold(last["model"]), last["year"], fold(last["city"]), fold(last["seller_type"])),
+            (_fold(last["brand"]), _fold(last["model"]), last["year"], _fold(last["city"]), _fold(last["seller_type"])),
             last["mileage_km"], min(r["parsing_date"] for r in rs), max(r["parsing_date"] for r in rs),
         )
     parent = {u: u for u in prof}
@@ -105,13 +104,38 @@ def test_relisted_cars_components(cleaned, rows):
     comps = defaultdict(list)
     for u in urls:
         comps[find(u)].append(u)
-    want = set()
-    for members in comps.values():
-        if len(members) >= 2:
-            first = min(members, key=lambda u: (prof[u][2], u))
-            want.add((first, len(members), min(prof[u][2] for u in members), max(prof[u][3] for u in members)))
+    return {
+        (min(m, key=lambda u: (prof[u][2], u)), len(m), min(prof[u][2] for u in m), max(prof[u][3] for u in m))
+        for m in comps.values() if len(m) >= 2
+    }
+
+
+def test_relisted_cars_dense_profiles(spark):
+    import datetime as dt
+    import random
+
+    from helpers import listing, raw_rows
+
+    rng = random.Random(5)
+    raw = []
+    for i in range(600):
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=rng.randrange(60))
+        for k in range(rng.choice([1, 1, 2, 3])):
+            d = day + dt.timedelta(days=k * rng.randrange(1, 4))
+            # made-up listings: two dense profiles, mileages a few bands apart
+            raw.append(listing(10_000 + i * 10 + k, "100000", url=f"car{i}", title=rng.choice(["Alpha One, 2018", "Beta Two, 2018"]),
+                               mileage=str(rng.randrange(0, 30000) + k * 7), date=d.isoformat()))
+    cleaned = cleaned_rows(raw_rows(spark, raw))
+    rows = [r.asDict() for r in cleaned.collect()]
     got = {tuple(r) for r in relisting.relisted_cars(cleaned).collect()}
+    want = _brute_cars(rows)
     assert got == want
+    assert len(want) >= 3 and max(c[1] for c in want) >= 10  # several cars, some of many urls
+
+
+def test_relisted_cars_components(cleaned, rows):
+    got = {tuple(r) for r in relisting.relisted_cars(cleaned).collect()}
+    assert got == _brute_cars(rows)
 
 
 def test_merge_log_matches_sequential_merge(spark, small_dir):
