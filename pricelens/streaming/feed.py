@@ -137,18 +137,24 @@ def clean_feed_stream(stream: DataFrame, table_path: str, checkpoint: str, avail
     return _start(stream, handle, checkpoint, available_now)
 
 
-def current_listings_stream(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Upsert the latest message per msg_key (tombstones kept) into a bucketed table."""
+def current_listings_stream(
+    stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, buckets: int = KEY_BUCKETS
+) -> StreamingQuery:
+    """Upsert the latest message per msg_key (tombstones kept) into a bucketed table.
+
+    ``buckets`` sets how many partitions the state table is split into; size
+    it so that one partition is a fair unit of rewrite for a micro-batch.
+    """
     scratch = checkpoint.rstrip("/") + "_merge"
 
     def merge(rows: DataFrame) -> DataFrame:
         latest = feed_ops.latest_by_key(rows)
-        return latest.withColumn("key_bucket", F.pmod(F.xxhash64("msg_key"), F.lit(KEY_BUCKETS)))
+        return latest.withColumn("key_bucket", F.pmod(F.xxhash64("msg_key"), F.lit(buckets)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept = batch.where(F.col("payload").isNull() | feed_ops.is_json_object(F.col("payload")))
         rows = kept.select("msg_key", "feed_partition", "msg_offset", "received_at", "payload").withColumn(
-            "key_bucket", F.pmod(F.xxhash64("msg_key"), F.lit(KEY_BUCKETS))
+            "key_bucket", F.pmod(F.xxhash64("msg_key"), F.lit(buckets))
         )
         upsert_partitions(rows, table_path, "key_bucket", lambda r: merge(r.drop("key_bucket")), f"{scratch}/{batch_id}")
 
