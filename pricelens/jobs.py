@@ -422,3 +422,7 @@ def relisting_price_change(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def listing_quality_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.listing_quality_flags(_raw(spark, source_dir))
+
+
+def days_on_market_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.days_on_market_by_model(_stored_cleaned(spark, source_dir))

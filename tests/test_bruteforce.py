@@ -217,3 +217,22 @@ def test_relisting_price_change_pairs_each_relisting(cleaned):
     for c in changes:
         assert c.change == c.first_price - c.previous_price
         assert c.previous_last_seen < c.first_seen or c.previous_url != c.url
+
+
+def test_days_on_market_by_model(cleaned, rows):
+    import statistics
+
+    from pricelens.operators.history import days_on_market_by_model
+
+    per_url = defaultdict(list)
+    for r in rows:
+        if r["url"] is not None:
+            per_url[r["url"]].append(r)
+    groups = defaultdict(list)
+    for rs in per_url.values():
+        last = max(rs, key=lambda r: r["parsing_date"])
+        days = (max(r["parsing_date"] for r in rs) - min(r["parsing_date"] for r in rs)).days + 1
+        groups[(last["brand"], last["model"], last["city"])].append(days)
+    got = {(r.brand, r.model, r.city): (r.urls, r.median_days, r.max_days) for r in days_on_market_by_model(cleaned).collect()}
+    want = {k: (len(v), float(statistics.median(v)), max(v)) for k, v in groups.items()}
+    assert got == want
