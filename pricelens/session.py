@@ -3,8 +3,8 @@
 The jobs take the caller's session as it is. Two things are read from it:
 
 * ``spark.checkpoint.dir`` - shared storage where lineage is cut (dense ids,
-  iterative passes).  When the cluster names none, a folder beneath the SQL
-  warehouse is used, which is shared storage wherever tables are.
+  iterative passes).  A cluster must name it.  Only a session on one machine may
+  leave it unset; a folder beneath the SQL warehouse then serves.
 * adaptive execution - the skewed joins (a hot price or model) rely on AQE's
   skew-join splitting and runtime broadcast decisions; ``recommended_conf``
   lists the settings a deployment should carry.
@@ -12,6 +12,8 @@ The jobs take the caller's session as it is. Two things are read from it:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
@@ -32,8 +34,9 @@ def recommended_conf() -> dict[str, str]:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, registering it with the context.
 
-    Uses ``spark.checkpoint.dir`` when the session names one; otherwise a
-    ``_checkpoints`` folder under ``spark.sql.warehouse.dir``.
+    Uses ``spark.checkpoint.dir``.  Where it is unset, a session on one machine
+    gets a ``_checkpoints`` folder under ``spark.sql.warehouse.dir``; on a cluster
+    that folder may be local to the driver, so the call fails instead.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -45,6 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
@@ -60,3 +65,16 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df):
+    """Write ``df`` as a Parquet table in the checkpoint folder and return its reader.
+
+    Unlike ``checkpoint()``, which evaluates a plan once to run it and again to
+    save it, this runs the plan once.  The table stays on shared storage, so a
+    lost executor costs no recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
