@@ -182,7 +182,7 @@ def without_near_duplicates(docs: DataFrame, how: Similarity = Similarity()) ->
     kept = near_duplicates(docs, how).where("kept").select("doc_id", "text_id").distinct()
     keyed = docs.withColumn("_text_id", F.xxhash64("text"))
     same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d._text_id") == F.col("k.text_id"))
-    staying = keyed.alias("d").join(kept.alias("k"), same, "left_semi")
+    staying = keyed.alias("d").join(kept.hint("merge").alias("k"), same, "left_semi")
     return staying.dropDuplicates(["doc_id", "_text_id"]).drop("_text_id")
 
 
@@ -197,7 +197,7 @@ def _links(docs: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame:
     source = classes.select("id", "source.*").join(ids, "id")
     texts = session.stored(
         docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").alias("d")
-        .join(source.alias("s"), F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("d.text_id") == F.col("s.text_id")))
+        .join(source.hint("merge").alias("s"), F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("d.text_id") == F.col("s.text_id")))
         .select("id", "text")
         .dropDuplicates(["id"])
     )

@@ -15,8 +15,6 @@ from re import IGNORECASE, _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens import session
-
 MOST_STRINGS = 64
 
 
@@ -168,10 +166,10 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     trigrams = sorted({t for q in indexed.values() for any_ in q for s in any_ for t in s})
     flagged = docs.withColumn("_text_id", F.xxhash64("text"))
     if indexed:
-        # stored, so that its size is known: unless it is small, Spark joins by shuffle
-        found = session.stored(candidates(postings(docs, trigrams), indexed))
+        found = candidates(postings(docs, trigrams), indexed)
         found = found.select(F.col("text_id").alias("_text_id"), F.col("kinds").alias("_kinds"))
-        flagged = flagged.join(found, "_text_id", "left")
+        # joined by shuffle at every size: the candidates grow with the documents
+        flagged = flagged.join(found.hint("merge"), "_text_id", "left")
     spans = []
     for rank, rule in enumerate(rules):
         own = _spans(rule, rank)
