@@ -56,7 +56,8 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 5, site: str = "source
     each cut.
     """
     cut = boilerplate(docs, min_sites, site).groupBy("doc_id").agg(F.collect_set("line_id").alias("_cut"))
-    joined = docs.join(cut, "doc_id", "left")
+    # joined by shuffle at every size: the list of cuts grows with the documents
+    joined = docs.join(cut.hint("merge"), "doc_id", "left")
     split = F.split("text", "\n")
     stays = F.filter(split, lambda x: ~F.array_contains("_cut", line_id(x)) | (F.trim(x) == ""))
     text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
