@@ -53,7 +53,7 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_network(docs: DataFrame, labels: DataFrame) -> quality.ByteNetwork:
     """The quality network, fitted to labelled documents outside the held-out fold."""
     known = labels.where(fold("doc_id", 3) != 1).select("doc_id", F.col("quality").alias("label"))
-    return quality.train(docs.select("doc_id", "text").join(known, "doc_id"))
+    return quality.train(docs, known)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

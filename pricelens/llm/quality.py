@@ -117,27 +117,30 @@ class ByteNetwork:
                     p -= how.rate * g / np.sqrt(s)
 
 
-def train(labelled: DataFrame, how: Training = Training()) -> ByteNetwork:
-    """Fit the network to ``labelled`` (``text``, ``label`` 0 or 1).
+def train(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> ByteNetwork:
+    """Fit the network to ``docs`` (``doc_id, text``) by ``labels`` (``doc_id, label`` 0 or 1).
 
-    A sample of bounded size goes to the driver, as many texts of either class at most; the
-    bias then takes back the change in the classes' shares.  Rows without text or label are
-    left out.  Without rows of both classes the network is not fitted, and says one half
-    or the only label's side.
+    About ``how.sample`` documents of each class, drawn by a hash of their id, go to the
+    driver; the bias then takes back the change in the classes' shares.  NULL ids, texts and
+    labels are left out.  Without labels of both classes the network is not fitted, and says
+    one half or the only label's side.
     """
-    usable = labelled.where("text is not null and label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
-    shares = {r.label: r["count"] for r in usable.groupBy("label").count().collect()}
+    known = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label")).distinct()
+    shares = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     network = ByteNetwork(how)
     if len(shares) < 2:
         network.output[:] = 0
         network.bias[:] = {(): 0, (0,): -5, (1,): 5}[tuple(shares)]
         return network
-    short = usable.where(F.length("text") <= how.max_chars)
-    order = F.xxhash64("text")
-    rows = [r for k in (0, 1) for r in short.where(F.col("label") == k).orderBy(order, "text").limit(how.sample).collect()]
-    labels = np.array([r.label for r in rows], np.float32)
-    network.fit([r.text for r in rows], labels, how)
-    network.bias += np.log(shares[1] / shares[0]) - np.log(max(1, labels.sum()) / max(1, (1 - labels).sum()))
+    ticket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    drawn = known.where(ticket < F.when(F.col("label") == 0, how.sample / shares[0]).otherwise(how.sample / shares[1]))
+    short = docs.where(F.length("text") <= how.max_chars).select("doc_id", "text")
+    # the draw is small by its size; the limit holds should one id repeat very often
+    rows = sorted(short.join(F.broadcast(drawn), "doc_id").select("text", "label").limit(4 * how.sample).collect())
+    classes = np.array([r.label for r in rows], np.float32)
+    if rows:
+        network.fit([r.text for r in rows], classes, how)
+    network.bias += np.log(shares[1] / shares[0]) - np.log(max(1, classes.sum()) / max(1, (1 - classes).sum()))
     return network
 
 
