@@ -7,9 +7,9 @@
    sets fill all coordinates too, and the share of equal bins estimates the Jaccard
    similarity with the concentration of independent samples.
 3. Bands of the sketch hash classes into buckets.  In each bucket the classes are
-   compared with a few leaders, and each class's most similar leader is verified on
-   the full sets.  That connects a large group of copies with one comparison for each
-   member.
+   compared with a few leaders, first the one that meets most others, and each class's
+   most similar leader is verified on the full sets.  That connects a large group of
+   copies with one comparison for each member.
 4. What a bucket still holds in different components is compared with all its members
    outside their own component, and verified likewise.  No link that could join two
    components is skipped, yet pairs inside a connected group are never listed.
@@ -33,7 +33,6 @@ from pricelens.operators.components import connected_components
 BINS = 256  # the bin is the top byte of a placement
 ROUND_BITS = 9  # placements of the first BINS rounds are hashed, later rounds fill one given bin
 PACKED_WORDS = BINS * 2 // 64  # two bits of each bin, for estimates inside joins
-LEADERS = 3
 
 
 @dataclass(frozen=True)
@@ -189,10 +188,14 @@ def without_near_duplicates(docs: DataFrame, how: Similarity = Similarity()) ->
 def _links(docs: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame:
     """Verified links ``(a, b)`` between classes, enough to connect all that are linked."""
     keyed = classes.select("id", F.explode("bands").alias("bucket"))
-    others = [F.lit(x) for x in (0x5DEECE66D1234567, 0x2545F4914F6CDD1D)[: LEADERS - 1]]
-    leaders = [F.min("id"), *(F.min(F.col("id").bitwiseXOR(x)).bitwiseXOR(x) for x in others)]
-    buckets = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.array_distinct(F.array(*leaders)).alias("leaders"))
-    members = session.stored(keyed.join(buckets.where("n > 1").drop("n"), "bucket"))
+    buckets = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = session.stored(keyed.join(buckets, "bucket"))
+    # what meets many others lies in the middle of its group and is most similar to all of it
+    central = shared.groupBy("id").agg(F.sum("n").alias("met"))
+    members = session.stored(shared.select("bucket", "id").join(central, "id"))
+    leaders = members.groupBy("bucket").agg(
+        F.array_distinct(F.array(F.max_by("id", F.struct("met", "id")), F.min("id"), F.max("id"))).alias("leaders")
+    )
     ids = members.select("id").distinct()
     source = classes.select("id", "source.*").join(ids, "id")
     texts = session.stored(
@@ -205,7 +208,7 @@ def _links(docs: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame:
     a, b = (sketches.select(F.col("id").alias(x), F.col("packed").alias(f"packed_{x}")) for x in "ab")
     differing, most = _differing("packed_a", "packed_b"), _most_differing(how.percent)
 
-    starred = members.select(F.col("id").alias("a"), F.explode("leaders").alias("b")).where("a != b").distinct()
+    starred = members.join(leaders, "bucket").select(F.col("id").alias("a"), F.explode("leaders").alias("b")).where("a != b").distinct()
     nearest = (
         starred.join(a, "a").join(b, "b").withColumn("differing", differing).where(F.col("differing") <= most)
         .groupBy("a").agg(F.min_by("b", F.struct("differing", "b")).alias("b"))
