@@ -59,7 +59,7 @@ def ragged(offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(offsets - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-def batches(texts: list, size: int = 4_000_000):
+def batches(texts: list, size: int = 2_000_000):
     """Slices of ``texts`` of about ``size`` characters, so that arrays stay small."""
     start = total = 0
     for i, t in enumerate(texts):
