@@ -46,6 +46,6 @@ def share_pct(part: Column, whole: Column, scale: int = 2, precision: int = 5) -
 
 
 def ratio_pct(num: Column, den: Column, scale: int = 2, precision: int = 10) -> Column:
-    """100 * num / den for decimals, rounded; NULL when den is 0."""
+    """100 * num / den for decimals, rounded; NULL when den is 0 or the result has too many digits."""
     q = F.when(den != 0, (num.cast("decimal(22,2)") * F.lit(100)) / den.cast("decimal(22,2)"))
-    return F.round(q, scale).cast(f"decimal({precision},{scale})")
+    return F.round(q, scale).try_cast(f"decimal({precision},{scale})")

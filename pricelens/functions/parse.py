@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted text shapes, as Java regular expressions.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"  # optional minus, digits, optional fraction
-INTEGER_TEXT = r"^ *-?[0-9]+ *$"  # optional minus, digits, surrounding spaces
-DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"  # yyyy-MM-dd, years 0001-9999
+# Accepted text shapes, as Java regular expressions; \z allows no line break at the end.
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"  # optional minus, digits, optional fraction
+INTEGER_TEXT = r"^ *-?[0-9]+ *\z"  # optional minus, digits, surrounding spaces
+DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"  # yyyy-MM-dd, years 0001-9999
 
 
 def _col(c: Column | str) -> Column:
@@ -32,11 +32,13 @@ def is_decimal_text(text: Column) -> Column:
 def decimal_value(text: Column) -> Column:
     """Value of decimal-shaped text as decimal(38,10); NULL if not decimal-shaped.
 
-    Fraction digits beyond the tenth are dropped; rounding to cents only looks
-    at the third.  Integer parts too long for 28 digits give NULL, which the
-    range checks treat as out of range.
+    Fraction digits beyond the tenth are dropped, as rounding to cents only looks
+    at the third.  Where they alone lift a value above whole cents, its tenth digit
+    becomes 1, so that it compares with limits as the whole text does.  Integer parts
+    too long for 28 digits give NULL, which the range checks treat as out of range.
     """
-    head = F.regexp_extract(text, r"^(-?[0-9]+(\.[0-9]{0,10})?)", 1)
+    lifted = F.regexp_replace(text, r"^(-?[0-9]+\.[0-9]{2}0{7})0(?=[0-9]*[1-9])", "$11")
+    head = F.regexp_extract(lifted, r"^(-?[0-9]+(\.[0-9]{0,10})?)", 1)
     return F.when(is_decimal_text(text), head.try_cast("decimal(38,10)"))
 
 

@@ -378,7 +378,7 @@ def incremental_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_stage_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     base = _fresh_folder(spark, "streams")
-    stream = feed_streams.read_feed_stream(spark, source_dir, glob="listing_feed.parquet")
+    stream = feed_streams.read_feed_stream(spark, f"{source_dir}/listing_feed.parquet")
     feed_streams.stage_feed_stream(stream, f"{base}/staging", f"{base}/quarantine", f"{base}/checkpoint").awaitTermination()
     cols = [*feed.MESSAGE_COLUMNS, *LISTING_FIELDS]
     return feed_streams.read_partitioned(spark, f"{base}/staging", cols)
@@ -386,14 +386,14 @@ def stream_stage_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_clean_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     base = _fresh_folder(spark, "streams")
-    stream = feed_streams.read_feed_stream(spark, source_dir, glob="listing_feed.parquet")
+    stream = feed_streams.read_feed_stream(spark, f"{source_dir}/listing_feed.parquet")
     feed_streams.clean_feed_stream(stream, f"{base}/clean", f"{base}/checkpoint").awaitTermination()
     return feed_streams.read_partitioned(spark, f"{base}/clean", list(feed.FEED_CLEAN_COLUMNS))
 
 
 def stream_current_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     base = _fresh_folder(spark, "streams")
-    stream = feed_streams.read_feed_stream(spark, source_dir, glob="listing_feed.parquet")
+    stream = feed_streams.read_feed_stream(spark, f"{source_dir}/listing_feed.parquet")
     feed_streams.current_listings_stream(stream, f"{base}/current", f"{base}/checkpoint").awaitTermination()
     latest = spark.read.parquet(f"{base}/current").drop("key_bucket")
     return feed.live_listings(latest)
@@ -401,7 +401,7 @@ def stream_current_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_daily_model_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     base = _fresh_folder(spark, "streams")
-    stream = feed_streams.read_feed_stream(spark, source_dir, glob="listing_feed.parquet")
+    stream = feed_streams.read_feed_stream(spark, f"{source_dir}/listing_feed.parquet")
     feed_streams.daily_model_counts_stream(stream, f"{base}/state", f"{base}/counts", f"{base}/checkpoint").awaitTermination()
     return feed_streams.read_partitioned(
         spark, f"{base}/counts", ["parsing_date", "brand", "model", "listings_count", "avg_price"]

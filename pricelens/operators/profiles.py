@@ -53,10 +53,10 @@ def _format(c: Column) -> Column:
         F.when(c.isNull(), "null")
         .when(c == "", "empty")
         .when(c.contains("\u00a0"), "nbsp")
-        .when(c.rlike(r"^[0-9]+$"), "digits")
-        .when(c.rlike(r"^[0-9]+\.[0-9]+$"), "decimal")
-        .when(c.contains(" ") & spaced_core.rlike(r"^[0-9]+(\.[0-9]+)?$"), "spaced")
-        .when(c.rlike(r"^-[0-9]+(\.[0-9]+)?$"), "signed")
+        .when(c.rlike(r"^[0-9]+\z"), "digits")
+        .when(c.rlike(r"^[0-9]+\.[0-9]+\z"), "decimal")
+        .when(c.contains(" ") & spaced_core.rlike(r"^[0-9]+(\.[0-9]+)?\z"), "spaced")
+        .when(c.rlike(r"^-[0-9]+(\.[0-9]+)?\z"), "signed")
         .otherwise("other")
     )
 
@@ -74,15 +74,15 @@ def raw_value_formats(raw: DataFrame, columns=("price", "year", "mileage")) -> D
 def title_anomalies(raw: DataFrame) -> DataFrame:
     """Raw titles that break '<brand> <model>, <year>', counted per kind."""
     t = F.col("title")
-    tail_year = F.regexp_extract(t, r", ([0-9]{4})$", 1)
+    tail_year = F.regexp_extract(t, r", ([0-9]{4})\z", 1)
     year_t = F.trim(F.col("year"))
     kinds = {
         "null": t.isNull(),
         "empty": t == "",
-        "no_year": (t != "") & ~t.rlike(r", [0-9]{4}$"),
+        "no_year": (t != "") & ~t.rlike(r", [0-9]{4}\z"),
         "double_space": t.contains("  "),
         "long": F.length(t) > 200,
-        "year_mismatch": t.rlike(r", [0-9]{4}$") & year_t.rlike(r"^[0-9]{4}$") & (tail_year != year_t),
+        "year_mismatch": t.rlike(r", [0-9]{4}\z") & year_t.rlike(r"^[0-9]{4}\z") & (tail_year != year_t),
     }
     counts = raw.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(k) for k, cond in kinds.items()])
     rows = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).cast("long").alias("n_rows")) for k in kinds])

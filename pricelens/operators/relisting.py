@@ -25,9 +25,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import ratio_pct
 from pricelens.functions.text import fold
-from pricelens.session import checkpoint_dir
-
-MAX_ROUNDS = 10_000
+from pricelens.operators.components import connected_components
 
 
 def url_profiles(cleaned: DataFrame) -> DataFrame:
@@ -182,36 +180,16 @@ def relisting_links(profiles: DataFrame, tolerance: int = 500) -> DataFrame:
     return stars.unionByName(swept)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) with the component named by its smallest node."""
-    checkpoint_dir(edges.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.checkpoint(eager=True)
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        seen = both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b")
-        proposed = seen.groupBy("a").agg(F.min("lb").alias("_m"))
-        nxt = labels.join(proposed.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("_m", "label")).alias("label"), (F.col("_m") < F.col("label")).alias("_changed")
-        ).checkpoint(eager=True)
-        changed = nxt.where(F.col("_changed")).limit(1).count() > 0
-        labels = nxt.select("node", "label")
-        if not changed:
-            break
-    return labels
-
-
 def car_members(cleaned: DataFrame, tolerance: int = 500) -> DataFrame:
     """Urls of cars listed more than once: url, car label, span and first/last price."""
     profiles = url_profiles(cleaned)
-    comps = connected_components(relisting_links(profiles, tolerance))
+    comps = connected_components(relisting_links(profiles, tolerance), "a", "b")
     prices = cleaned.where(F.col("url").isNotNull()).groupBy("url").agg(
         F.min_by("price_rub", "parsing_date").alias("first_price"),
         F.max_by("price_rub", "parsing_date").alias("last_price"),
     )
     members = comps.join(profiles.select("url", "first_seen", "last_seen"), comps["node"] == profiles["url"])
-    return members.select("url", F.col("label").alias("car"), "first_seen", "last_seen").join(prices, "url")
+    return members.select("url", F.col("component").alias("car"), "first_seen", "last_seen").join(prices, "url")
 
 
 def relisted_cars(cleaned: DataFrame, tolerance: int = 500) -> DataFrame:

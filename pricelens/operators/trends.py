@@ -60,7 +60,7 @@ def depreciation_curve(by_year: DataFrame) -> DataFrame:
         "year",
         "median_price",
         "newer_median_price",
-        F.round(retention, 4).cast("decimal(10,4)").alias("retention"),
+        F.round(retention, 4).try_cast("decimal(10,4)").alias("retention"),
     )
 
 

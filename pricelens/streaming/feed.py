@@ -40,12 +40,14 @@ FEED_SCHEMA = "msg_offset bigint, feed_partition int, received_at timestamp_ntz,
 KEY_BUCKETS = 64
 
 
-def read_feed_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Feed messages landed as Parquet files in ``folder``, read as a stream."""
+def read_feed_stream(spark: SparkSession, path: str, glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
+    """Feed messages landed as Parquet at ``path``, a folder of files or one file, read as a stream."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # as a pattern, since Spark takes the plain path of a stream for a folder
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}/{{{name}}}")
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -85,14 +87,20 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) ->
     return writer.start()
 
 
-def unique_messages(stream: DataFrame, delay: str = "30 days") -> DataFrame:
-    """Drop redelivered copies, remembering keys for ``delay`` of arrival time."""
-    return (
-        stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", delay)
-        .dropDuplicatesWithinWatermark(["feed_partition", "msg_offset"])
-        .drop("_arrival")
-    )
+def new_messages(batch: DataFrame, batch_id: int, stored_paths: tuple[str, ...]) -> DataFrame:
+    """Messages of the batch that earlier batches have not stored, each once, however old.
+
+    Only stored rows within the batch's range of offsets are read.
+    """
+    keys = ["feed_partition", "msg_offset"]
+    fresh = batch.dropDuplicates(keys)
+    low, high = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    for path in stored_paths:
+        stored = _read_or_none(batch.sparkSession, path)
+        if stored is not None and low is not None:
+            earlier = stored.where(F.col("msg_offset").between(low, high) & (F.col("batch_id") < batch_id))
+            fresh = fresh.join(earlier.select(*keys), keys, "left_anti")
+    return fresh
 
 
 def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -112,13 +120,13 @@ def stage_feed_stream(
     """Append parsed messages to staging and non-object payloads to quarantine."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        present = batch.where(F.col("payload").isNotNull())
+        present = new_messages(batch.where(F.col("payload").isNotNull()), batch_id, (staging_path, quarantine_path))
         good = present.where(feed_ops.is_json_object(F.col("payload")))
         _append_batch(good.select(*feed_ops.MESSAGE_COLUMNS, *feed_ops.parsed_fields(F.col("payload"))), staging_path, batch_id)
         bad = present.where(~feed_ops.is_json_object(F.col("payload")))
         _append_batch(bad.withColumn("reason", F.lit("not_json")), quarantine_path, batch_id)
 
-    return _start(unique_messages(stream), handle, checkpoint, available_now)
+    return _start(stream, handle, checkpoint, available_now)
 
 
 def _staged(batch: DataFrame) -> DataFrame:
@@ -171,8 +179,11 @@ def daily_model_counts_stream(
         rows = feed_ops.valid_feed_rows(feed_ops.on_time(_staged(batch), lateness_days))
         upsert_partitions(rows, state_path, "parsing_date", feed_ops.latest_per_url_day, f"{scratch}/{batch_id}/state")
         spark = batch.sparkSession
+        state = _read_or_none(spark, state_path)
+        if state is None:  # no message so far was valid and on time
+            return
         touched = rows.select("parsing_date").distinct()
-        day_rows = spark.read.parquet(state_path).join(touched, "parsing_date", "left_semi")
+        day_rows = state.join(touched, "parsing_date", "left_semi")
         counts = feed_ops.model_counts(day_rows)
         counts.write.mode("overwrite").parquet(f"{scratch}/{batch_id}/counts")
         (
