@@ -9,10 +9,13 @@
 3. Bands of the sketch hash classes into buckets.  In each bucket the classes are
    compared with a few leaders, first the one that meets most others, and each class's
    most similar leader is verified on the full sets.  That connects a large group of
-   copies with one comparison for each member.
-4. What a bucket still holds in different components is compared with all its members
-   outside their own component, and verified likewise.  No link that could join two
-   components is skipped, yet pairs inside a connected group are never listed.
+   copies with one comparison for each member; the middles of the groups found so are
+   compared next.
+4. A bucket may still hold different components.  Its members then put their shingles in
+   order, rare ones first.  Sets that are similar enough share one of their first few
+   shingles in any common order, so only members that do are compared.  No link that could
+   join two components is skipped, yet copies with edits of their own, which share only
+   the shingles common to the whole group, are never paired with each other.
 """
 
 from __future__ import annotations
@@ -128,6 +131,33 @@ def _verified(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInPandas(run, "a long, b long")
 
 
+def _first_shingles(members: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
+    """``(id, component, minor, size, place, key)``: the first shingles of each member, the rarest first.
+
+    A set shares at least ``how.percent`` per cent of its shingles with any set it is linked
+    to, so the first one they share has no more than the rest before it.  Shingles that only
+    one component has are counted in ``place`` but not returned.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            keys = [shingles.shingle_set(t, how.shingle_size).view(np.int64) for t in rows["text"]]
+            yield rows[["id", "component", "minor"]].assign(keys=keys)
+
+    sets = members.join(texts, "id").select("id", "component", "minor", "text")
+    listed = session.stored(sets.mapInPandas(run, "id long, component long, minor boolean, keys array<long>"))
+    each = listed.select("id", "component", F.explode("keys").alias("key"))
+    spread = each.groupBy("key").agg(F.count(F.lit(1)).alias("n"), (F.min("component") < F.max("component")).alias("meets"))
+    ordered = each.join(spread, "key").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "key", "meets"))).alias("keys"))
+    first = F.slice("keys", 1, F.expr(f"cast(floor(size(keys) * {100 - how.percent} / 100) as int) + 1"))
+    return (
+        ordered.join(listed.select("id", "component", "minor"), "id")
+        .select("id", "component", "minor", F.size("keys").cast("long").alias("size"), F.posexplode(first).alias("place", "at"))
+        .where("at.meets")
+        .select("id", "component", "minor", "size", "place", "at.key")
+    )
+
+
 def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     """Return ``(doc_id, n_shingles, component_id, kept, text_id)``, a row for each row of ``docs``.
 
@@ -185,6 +215,12 @@ def without_near_duplicates(docs: DataFrame, how: Similarity = Similarity()) ->
     return staying.dropDuplicates(["doc_id", "_text_id"]).drop("_text_id")
 
 
+def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members with the ``component`` that the links put them in, their own id if none does."""
+    labels = connected_components(links, "a", "b").withColumnRenamed("node", "id")
+    return members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
 def _links(docs: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame:
     """Verified links ``(a, b)`` between classes, enough to connect all that are linked."""
     keyed = classes.select("id", F.explode("bands").alias("bucket"))
@@ -215,18 +251,29 @@ def _links(docs: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame:
     )
     first = session.stored(_verified(nearest, texts, how))
 
-    labels = connected_components(first, "a", "b").withColumnRenamed("node", "id")
-    labelled = members.select("bucket", "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # groups that grew around different leaders: hold the middle of each against that of the largest it meets
+    labelled = session.stored(_labelled(members, first))
+    groups = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.max_by("id", F.struct("met", "id")).alias("middle"))
+    held = labelled.select("bucket", "component").distinct().join(groups, "component")
+    largest = held.groupBy("bucket").agg(F.max_by("middle", F.struct("n", "component")).alias("b"))
+    middles = held.join(largest, "bucket").select(F.col("middle").alias("a"), "b").where("a != b").distinct()
+    first = session.stored(first.unionByName(_verified(middles, texts, how)))
+
+    labelled = _labelled(members, first)
     sizes = labelled.groupBy("bucket", "component").count().groupBy("bucket")
     mixed = sizes.agg(F.count(F.lit(1)).alias("n"), F.max_by("component", F.struct("count", "component")).alias("main"))
-    rest = session.stored(labelled.join(mixed.where("n > 1").drop("n"), "bucket").join(sketches, "id"))
-    x, y = (rest.select("bucket", "main", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "component", "packed"))) for s in "ab")
-    apart = (F.col("component_a") != F.col("component_b")) & (differing <= most)
-    once = (F.col("component_b") == F.col("y.main")) | (F.col("id_a") < F.col("id_b"))
+    rest = (
+        labelled.join(mixed.where("n > 1"), "bucket").groupBy("id", "component")
+        .agg(F.max(F.col("component") != F.col("main")).alias("minor"))
+    )
+    met = session.stored(_first_shingles(rest, texts, how))
+    x, y = (met.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "component", "minor", "size", "place"))) for s in "ab")
+    common = how.percent * (F.col("size_a") + F.col("size_b"))  # what linked sets have in common, times 100 + percent
+    enough = [(F.col(f"size_{s}") - F.col(f"place_{s}")) * (100 + how.percent) >= common for s in "ab"]
     crossing = (
-        x.where("component_a != main").alias("x")
-        .join(y.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & apart & once)
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+        x.where("minor_a").join(y, "key").where((F.col("component_a") != F.col("component_b")) & enough[0] & enough[1])
+        .select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b"))
         .distinct()
     )
-    return first.unionByName(_verified(crossing, texts, how))
+    likely = crossing.join(a, "a").join(b, "b").where(differing <= most).select("a", "b")
+    return first.unionByName(_verified(likely, texts, how))
