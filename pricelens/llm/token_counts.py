@@ -25,6 +25,18 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CONTEXT = 2  # a run of white space is cut according to what follows, so up to two segments before may change
 
 
+class Known(dict):
+    """Token counts of segments, each encoded when first looked up."""
+
+    def __init__(self, encoding: tiktoken.Encoding):
+        super().__init__()
+        self.encoding = encoding
+
+    def __missing__(self, segment: str) -> int:
+        self[segment] = n = len(self.encoding.encode_ordinary(segment))
+        return n
+
+
 class SegmentCounter:
     """Tokens of segments; those of known segments are looked up.  Emptied when it grows large."""
 
@@ -32,14 +44,12 @@ class SegmentCounter:
         table = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
         self.split = regex.compile(PATTERN)
-        self.known: dict[str, int] = {}
+        self.known = Known(self.encoding)
         self.most = most
 
     def count(self, segments: list[str]) -> list[int]:
         if len(self.known) > self.most:
             self.known.clear()
-        for s in set(segments) - self.known.keys():
-            self.known[s] = len(self.encoding.encode_ordinary(s))
         return list(map(self.known.__getitem__, segments))
 
 
@@ -66,11 +76,14 @@ class TokenTree:
             node, start = (2 * node, start) if position < start + left else (2 * node + 1, start + left)
         return node - self.width, start
 
-    def add(self, leaf: int, change: np.ndarray) -> None:
-        node = leaf + self.width
-        while node:
-            self.sums[node] += change
-            node //= 2
+    def put(self, first: int, stop: int, characters: int, tokens: int) -> None:
+        """Let the leaf ``first`` stand for those before ``stop``, and update the sums above them."""
+        low, high = first + self.width, stop + self.width - 1
+        self.sums[low : high + 1] = 0
+        self.sums[low] = characters, tokens
+        while low > 1:
+            low, high = low // 2, high // 2
+            self.sums[low : high + 1] = self.sums[2 * low : 2 * high + 2 : 2] + self.sums[2 * low + 1 : 2 * high + 2 : 2]
 
     def edit(self, text: str, start: int, stop: int, new: str, counter: SegmentCounter) -> tuple[str, int]:
         """Replace ``text[start:stop]``; return the new text and how many characters were encoded."""
@@ -83,15 +96,12 @@ class TokenTree:
         for match in counter.split.finditer(text, begin):
             segments.append(match.group())
             end = match.end()
-            if end >= start + len(new) and end - shift < old_length:
+            if end >= start + len(new) and begin < end - shift < old_length:
                 leaf, boundary = self.find(end - shift)
                 if boundary == end - shift:
                     last = leaf
                     break
-        old = self.sums[self.width + first : self.width + (self.width if last is None else last)].copy()
-        for leaf in np.flatnonzero(old.any(axis=1)):
-            self.add(first + int(leaf), -old[leaf])
-        self.add(first, np.array([end - begin, sum(counter.count(segments))]))
+        self.put(first, self.width if last is None else last, end - begin, sum(counter.count(segments)))
         return text, end - begin
 
     def leaves(self) -> np.ndarray:
