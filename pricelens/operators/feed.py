@@ -4,9 +4,8 @@ A message is ``(feed_partition, msg_offset, received_at, msg_key, payload)``;
 copies delivered again after a consumer restart repeat the whole row.  A
 payload is a JSON object of the nine listing fields, NULL for a withdrawal,
 or (rarely) cut-off text.  Values arrive as JSON strings or numbers; a number
-is kept as the text it was written with, which is why number tokens are read
-straight from the payload rather than re-printed by a JSON parser (which
-would turn ``10000000.0`` into ``1.0E7``).
+is kept as the text it was written with, which is why numbers are quoted before
+the payload is parsed (the parser would turn ``10000000.0`` into ``1.0E7``).
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pricelens.schemas import LISTING_FIELDS
 
 MESSAGE_COLUMNS = ("feed_partition", "msg_offset", "received_at", "msg_key")
 _STRING_FIELDS = ", ".join(f"{c} string" for c in LISTING_FIELDS)
+_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
@@ -29,18 +29,26 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
 
 
 def is_json_object(payload: Column) -> Column:
-    return F.try_parse_json(payload).isNotNull() & payload.rlike(r"^\s*\{")
+    """Whether the payload is one JSON object and nothing else.
+
+    The parser ignores text behind a value.  Only a single value is valid both
+    as the element of an array and as the field of an object.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"value":'), payload, F.lit("}")))
+    return element.isNotNull() & field.isNotNull() & payload.rlike(r"^\s*\{")
 
 
-def field_text(payload: Column, strings: Column, name: str) -> Column:
-    """A top-level field as text: string content, or a number/boolean as written."""
-    token = F.regexp_extract(payload, rf'(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*|true|false)', 1)
-    return F.when(token != "", token).otherwise(strings[name])
+def quoted_numbers(payload: Column) -> Column:
+    """The JSON text with every number turned into a string of the characters it was written with."""
+    marked = F.regexp_replace(payload, _STRING_OR_NUMBER, "$1\x01$2\x01")  # valid JSON holds no raw \x01
+    return F.replace(F.replace(marked, F.lit("\x01\x01"), F.lit("")), F.lit("\x01"), F.lit('"'))
 
 
 def parsed_fields(payload: Column) -> list[Column]:
-    strings = F.from_json(payload, _STRING_FIELDS)
-    return [field_text(payload, strings, c).alias(c) for c in LISTING_FIELDS]
+    """The listing fields at the payload's top level, as text."""
+    strings = F.from_json(quoted_numbers(payload), _STRING_FIELDS)
+    return [strings[c].alias(c) for c in LISTING_FIELDS]
 
 
 def stage_feed(feed: DataFrame) -> DataFrame:

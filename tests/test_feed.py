@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from pricelens.operators import feed
 from pricelens.streaming import feed as feed_streams
 
@@ -113,3 +115,18 @@ def test_daily_counts_stream_equals_batch(spark, scratch_dir):
     got = sorted(tuple(r) for r in spark.read.parquet(counts).select(*cols).collect())
     want = sorted(tuple(r) for r in feed.daily_model_counts(feed.stage_feed(msgs)).collect())
     assert got == want and len(want) == 1  # the four-day-late message is dropped
+
+
+def test_only_top_level_fields_of_whole_objects(spark):
+    # made-up payloads
+    payloads = {
+        '{"loan": {"price": 5}, "price": "100"}': "100",
+        '{"title": "x \\" \\"price\\": 7", "price": 10000000.0}': "10000000.0",
+        '{"photos": [1, {"price": 2}], "price": -0.10}': "-0.10",
+        '{"loan": {"price": 5}}': None,
+        '{"price": null}': None,
+    }
+    broken = ['{"price": 1} tail', '{"price": 1}, {"price": 2}', '{"price": 1} ] x}', '[{"price": 1}]', '{"price": 1']
+    rows = spark.createDataFrame([(p,) for p in [*payloads, *broken]], "payload string")
+    good = rows.where(feed.is_json_object(F.col("payload"))).select("payload", *feed.parsed_fields(F.col("payload")))
+    assert {r.payload: r.price for r in good.collect()} == payloads
