@@ -145,6 +145,8 @@ def backfill_days(cleaned: DataFrame, missed: DataFrame, target: str) -> DataFra
         write_daily_mart(cleaned, target, todo)
         todo.withColumn("rebuilt_at", F.localtimestamp()).write.mode("append").parquet(log_path)
     all_missed = missed.select(F.col("logical_date").alias("parsing_date"))
+    if not _exists(spark, layer_path(target, DAILY_MART)):  # no missed day had any rows
+        return spark.createDataFrame([], marts.daily_price_mart(cleaned).schema)
     return read_daily_mart(spark, target).join(all_missed, "parsing_date", "left_semi")
 
 

@@ -67,6 +67,13 @@ def test_backfill_is_idempotent(spark, scratch_dir):
     assert rebuilt == 2  # both missed days are recorded, the empty one too
 
 
+def test_backfill_of_days_without_rows(spark, scratch_dir):
+    cleaned = cleaning.cleaned_rows(raw_rows(spark, [listing(1, "100", date="2024-06-01")]))
+    missed = spark.createDataFrame([(dt.date(2024, 6, 2),)], "logical_date date")
+    rebuilt = refresh.backfill_days(cleaned, missed, os.path.join(scratch_dir, "layers"))
+    assert rebuilt.columns[0] == "parsing_date" and rebuilt.isEmpty()
+
+
 def test_incremental_load_loads_each_file_once(spark, scratch_dir):
     rows = [listing(i, "100") for i in range(6)]
     raw = raw_rows(spark, rows).withColumn(
