@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import numpy as np
 from tokenizers import Tokenizer
 
 from pricelens.llm import wordarrays
 
 
+def _all_letters(word: str) -> bool:
+    """Whether a word is all letters in the form that tokenizers split: some letters become a letter and a mark."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordEncoder:
     """Encodes texts with a lower-casing tokenizer of words, which marks word ends ``</w>``.
 
@@ -37,10 +44,13 @@ class WordEncoder:
         texts = [w.decode("utf-8") for w in words]
         # what is all letters is one word to the tokenizer, with or without a full stop or comma behind it
         stems = [t[:-1] if t[-1] in ".," else t for t in texts]
-        plain = np.array([s.isalpha() and s.lower().isalpha() for s in stems], bool)
+        plain = np.array([_all_letters(s) for s in stems], bool)
         joined = self._encode_one(" ".join(t for t, p in zip(texts, plain, strict=True) if p))
         marks = np.array([1 + (len(s) < len(t)) for s, t in zip(stems, texts, strict=True)], np.int64)[plain]
-        stops = np.r_[0, np.flatnonzero(self.ends[joined]) + 1][np.cumsum(marks)] if plain.any() else np.empty(0, np.int64)
+        stops = np.r_[0, np.flatnonzero(self.ends[joined]) + 1]
+        if len(stops) != 1 + marks.sum():  # the tokenizer sees other words in these letters
+            plain[:], joined, marks, stops = False, joined[:0], marks[:0], stops[:1]
+        stops = stops[np.cumsum(marks)]
         others = [self._encode_one(t) for t, p in zip(texts, plain, strict=True) if not p]
         lengths = np.empty(len(words), np.int64)
         lengths[plain] = np.diff(np.r_[0, stops])
