@@ -27,6 +27,7 @@ from pricelens import session
 BREAK = b"\r\n\r\n"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = re.compile(rb"\x1f\x8b\x08")
+ALGORITHMS = ("md5", "sha1", "sha224", "sha256", "sha384", "sha512")
 PAGE = "urn:page:"
 RECORDS = (
     "file string, start long, end long, problem string, record_type string, record_id string, refers_to string,"
@@ -38,6 +39,20 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def fits(label: str, data: bytes) -> bool:
+    """Whether ``data`` has the digest ``algorithm:value``, in base32, base64 or hexadecimal.
+
+    Without a digest, or with one of an unknown algorithm, there is nothing to check.
+    """
+    algorithm, _, value = label.rpartition(":")
+    algorithm = algorithm.lower().replace("-", "") or "sha1"
+    if not value or algorithm not in ALGORITHMS:
+        return True
+    own, value = hashlib.new(algorithm, data).digest(), value.rstrip("=")
+    base64s = (encode(own).decode().rstrip("=") for encode in (base64.b64encode, base64.urlsafe_b64encode))
+    return value.upper() == base64.b32encode(own).decode().rstrip("=") or value.lower() == own.hex() or value in base64s
+
+
 def record(page_id: int | None, url: str | None, payload: bytes, first: int | None, date: str) -> bytes:
     """A response record, or a revisit of the page ``first``, without the final blank lines."""
     name = f"{PAGE}{'' if page_id is None else page_id}"
@@ -107,13 +122,13 @@ def parse(data: bytes, at: int) -> tuple[int, dict] | str:
     if data[end : end + len(BREAK)] != BREAK:
         return "no blank lines behind the block"
     block = data[body:end]
-    if headers.get("warc-block-digest", "") not in ("", f"sha1:{digest(block)}"):
+    if not fits(headers.get("warc-block-digest", ""), block):
         return "wrong block digest"
     http, _, payload = block.partition(BREAK) if "application/http" in headers.get("content-type", "") else (b"", b"", block)
     kind = headers.get("warc-type")
     length = re.search(rb"(?im)^content-length:\s*(\d+)", http)
     known = headers.get("warc-payload-digest", "").removeprefix("sha1:")
-    if kind == "response" and known not in ("", digest(payload)):
+    if kind == "response" and not fits(headers.get("warc-payload-digest", ""), payload):
         return "wrong payload digest"
     return end + len(BREAK), {
         "record_type": kind,
