@@ -4,9 +4,10 @@ The writer stores one record for each page as plain WARC/1.1 files.  A page whos
 an earlier page has already stored becomes a ``revisit`` record without a body.
 
 The reader checks each record: version line, headers, block length, the blank lines behind
-the block, and the digest.  After a failed check it searches for the next version line, or
-in compressed files the next gzip member, that starts a valid record, goes on from there,
-and logs the bytes in between.
+the block, and the digest.  After a failed check it searches for the next version line that
+starts a valid record, goes on from there, and logs the bytes in between.  Compressed files
+are read by gzip member, each with one record or many; behind a broken member it searches
+for the next whole one.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pricelens import session
 BREAK = b"\r\n\r\n"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = re.compile(rb"\x1f\x8b\x08")
+CHUNK = 1 << 14
 ALGORITHMS = ("md5", "sha1", "sha224", "sha256", "sha384", "sha512")
 PAGE = "urn:page:"
 RECORDS = (
@@ -141,27 +143,51 @@ def parse(data: bytes, at: int) -> tuple[int, dict] | str:
     }
 
 
-def member(data: bytes, at: int) -> tuple[int, dict] | str:
-    """As ``parse``, for a record that is a gzip member of its own."""
-    unzip = zlib.decompressobj(31)
-    try:
-        found = parse(unzip.decompress(data[at:]), 0)
-    except zlib.error as error:
-        return f"broken gzip member: {error}"
-    if not unzip.eof:
-        return "gzip member without end"
-    return found if isinstance(found, str) else (len(data) - len(unzip.unused_data), found[1])
+def member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """What the gzip member at ``at`` holds, where reading it ended, and what is wrong with it."""
+    unzip, parts = zlib.decompressobj(31), []
+    while at < len(data) and not unzip.eof:
+        try:
+            parts.append(unzip.decompress(data[at : at + CHUNK]))
+        except zlib.error as error:
+            return b"".join(parts), at, f"broken gzip member: {error}"
+        at = min(at + CHUNK, len(data))
+    return b"".join(parts), at - len(unzip.unused_data), None if unzip.eof else "gzip member without end"
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """The valid records of an archive and the gaps between them, in order."""
-    read, start = (member, MEMBER) if MEMBER.match(data) or not VERSION.search(data) else (parse, VERSION)
+    """The valid records of an archive and the gaps between them, in order.
+
+    What a gzip member holds has the member's ``start`` and ``end``.  Valid records at the
+    head of a broken member are returned, and the member is logged as a gap all the same.
+    """
+    if VERSION.search(data) and not MEMBER.match(data):
+        yield from _records(data)
+        return
+    at, bad, problem = 0, None, None
+    while at < len(data):
+        content, end, broken = member(data, at)
+        found = [{**r, "start": at, "end": end} for r in _records(content) if not broken or "problem" not in r]
+        if bad is not None and (found or not broken):
+            yield {"start": bad, "end": at, "problem": problem}
+            bad = None
+        yield from found
+        if broken:
+            bad, problem = (at, broken) if bad is None else (bad, problem)
+            following = MEMBER.search(data, at + 1)
+            end = following.start() if following else len(data)
+        at = end
+    if bad is not None:
+        yield {"start": bad, "end": len(data), "problem": problem}
+
+
+def _records(data: bytes) -> Iterator[dict]:
     at, bad, problem = 0, None, None
     while at < len(data):
-        found = read(data, at)
+        found = parse(data, at)
         if isinstance(found, str):
             bad, problem = (at, found) if bad is None else (bad, problem)
-            following = start.search(data, at + 1)
+            following = VERSION.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if bad is not None:
@@ -176,7 +202,8 @@ def salvage(data: bytes) -> Iterator[dict]:
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """Return a row for each record of the archives at ``path`` and for each damaged gap.
 
-    ``start`` and ``end`` are byte positions in the file.  A gap has a ``problem`` and no
+    ``start`` and ``end`` are byte positions in the file, for compressed records those of
+    their gzip member.  A gap has a ``problem`` and no
     record fields.  A revisit has the digest and length of the payload it stands for.
     ``payloads=False`` leaves out the payloads themselves.  One task reads a file whole.
     """
