@@ -107,7 +107,8 @@ def canonical_price_mart(cleaned: DataFrame, raw: DataFrame) -> DataFrame:
 
     Each cleaned row takes the canonical names of its title; the join is on
     the distinct-title table, which adaptive execution broadcasts when small.
+    Rows whose title is NULL or holds no name form a group without names.
     """
     names = canonical_titles(raw).select("title", "canonical_brand", "canonical_model")
-    rows = cleaned.join(names, "title")
+    rows = cleaned.join(names, "title", "left")
     return grouped_price_stats(rows, ["canonical_brand", "canonical_model"])

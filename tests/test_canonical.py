@@ -6,7 +6,8 @@ import random
 
 from helpers import listing, raw_rows
 
-from pricelens.operators.canonical import canonical_titles
+from pricelens.operators.canonical import canonical_price_mart, canonical_titles
+from pricelens.operators.cleaning import cleaned_rows
 
 # made-up brands and models; "Vela Nova" is a two-word brand, "Brava 4" a two-word model
 TRUTH = [("Vela Nova", "Orbit"), ("Vela Nova", "Crest"), ("Veltra", "Brava 4"), ("Veltra", "Quill"),
@@ -38,3 +39,11 @@ def test_recovers_known_names(spark):
     assert set(got) == set(truth)
     wrong = {t: (got[t], truth[t]) for t in truth if got[t] != truth[t]}
     assert not wrong
+
+
+def test_mart_counts_listings_without_names(spark):
+    titles = ["Veltra Quill, 2015"] * 3 + [None, None, '""', ", 2015"]
+    raw = raw_rows(spark, [listing(i, str(1000 + i), title=t) for i, t in enumerate(titles)])
+    cleaned = cleaned_rows(raw)
+    found = {(r.canonical_brand, r.canonical_model): r.listings_count for r in canonical_price_mart(cleaned, raw).collect()}
+    assert found == {("Veltra", "Quill"): 3, (None, None): cleaned.count() - 3} and cleaned.count() > 3
