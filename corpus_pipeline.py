@@ -22,7 +22,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without lines that many sources carry; those that were nothing else go."""
-    cut = lines.without_boilerplate(docs).where("removed_lines = 0 or trim(replace(text, '\n', '')) != ''")
+    cut = lines.without_boilerplate(docs).where((F.col("removed_lines") == 0) | (lines.trimmed(F.col("text")) != ""))
     length = F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", length).select(docs.columns)
 

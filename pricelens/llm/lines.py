@@ -16,13 +16,21 @@ LG_REGISTERS = 12
 RELATIVE_ERROR = 1.04 / 2 ** (LG_REGISTERS / 2)
 
 
+WHITE_SPACE = " \t\n\r\v\f"
+
+
+def trimmed(line: Column) -> Column:
+    """A line without ASCII white space at its ends, such as the carriage returns of CRLF texts."""
+    return F.trim(line, F.lit(WHITE_SPACE))
+
+
 def line_id(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(trimmed(line))
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     lines = F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")
-    found = docs.select("doc_id", F.col(site).cast("string").alias("site"), lines).where("trim(line) != ''")
+    found = docs.select("doc_id", F.col(site).cast("string").alias("site"), lines).where(trimmed(F.col("line")) != "")
     return found.select("doc_id", "site", line_id(F.col("line")).alias("line_id"))
 
 
@@ -59,7 +67,7 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 5, site: str = "source
     # joined by shuffle at every size: the list of cuts grows with the documents
     joined = docs.join(cut.hint("merge"), "doc_id", "left")
     split = F.split("text", "\n")
-    stays = F.filter(split, lambda x: ~F.array_contains("_cut", line_id(x)) | (F.trim(x) == ""))
+    stays = F.filter(split, lambda x: ~F.array_contains("_cut", line_id(x)) | (trimmed(x) == ""))
     text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
     removed = F.when(F.col("_cut").isNull(), 0).otherwise(F.size(split) - F.size(stays))
     return joined.select(
