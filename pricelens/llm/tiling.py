@@ -23,13 +23,25 @@ from pyspark.sql import functions as F
 
 from pricelens.llm import shingles
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese: scripts that put no spaces between words
+UNSPACED = (
+    r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+    r"\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+)
 WORD = re.compile(r"[^\W_]+")
+WORD_OR_CHARACTER = re.compile(rf"[^\W_{UNSPACED}]+|[^\W_]")
+MAY_BE_UNSPACED = re.compile(r"[\u0e00-\u1fff\u3000-\U0003ffff]")  # quick to search for
 PAIRS = "doc_id long, text_id long, item_id long, item_words int, matched_words int, tiles int, coverage double"
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the words of a text: letters and digits, without regard to case."""
-    return shingles.hashes([w.encode("utf-8", "surrogatepass") for w in WORD.findall((text or "").lower())])
+    """Hashes of the words of a text: letters and digits, without regard to case.
+
+    In scripts without spaces between words, each character is a word.
+    """
+    text = (text or "").lower()
+    words = (WORD_OR_CHARACTER if MAY_BE_UNSPACED.search(text) else WORD).findall(text)
+    return shingles.hashes([w.encode("utf-8", "surrogatepass") for w in words])
 
 
 def tile(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
