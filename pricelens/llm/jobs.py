@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens import session
-from pricelens.llm import lines, minhash, packing, quality, secret_scan, suffix_tree, tiling, vectors, warc
+from pricelens.llm import alignment, byte_pairs, lines, minhash, packing, quality, secret_scan, suffix_tree, tiling, vectors, warc
 from pricelens.sources.tables import read_table
 
 
@@ -21,7 +21,11 @@ def fold(key: str, folds: int) -> Column:
 
 def tokenizer_file(name: str) -> str:
     """A tokenizer file of the folder that TOKENIZER_DIR names, read where the job starts."""
-    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+    return tokenizer_bytes(name).decode("utf-8")
+
+
+def tokenizer_bytes(name: str) -> bytes:
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,3 +104,20 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
         .where("problem is null")
         .select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
     )
+
+
+def aligned_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model meet in each document."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    models = tokenizer_file("byte_bpe_50k.json"), tokenizer_bytes("piece_bpe_32k.model")
+    found = alignment.align_documents(read_table(spark, source_dir, "documents"), *models, of_groups=digest)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the bytes decoded from them."""
+    encoded = byte_pairs.encode(read_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"), decoded=True)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return encoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
