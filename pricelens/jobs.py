@@ -16,10 +16,13 @@ from pricelens.operators import (
     canonical,
     cleaning,
     clipping,
+    comparables,
     feed,
     history,
+    market_index,
     marts,
     models,
+    price_cuts,
     profiles,
     relisting,
     reports,
@@ -29,9 +32,9 @@ from pricelens.operators import (
     trends,
 )
 from pricelens.plans import refresh
-from pricelens.schemas import LISTING_FIELDS
 from pricelens.session import checkpoint_dir, materialize
 from pricelens.sources import tables
+from pricelens.streaming import alerts
 from pricelens.streaming import feed as feed_streams
 
 
@@ -380,32 +383,37 @@ def stream_stage_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     base = _fresh_folder(spark, "streams")
     stream = feed_streams.read_feed_stream(spark, f"{source_dir}/listing_feed.parquet")
     feed_streams.stage_feed_stream(stream, f"{base}/staging", f"{base}/quarantine", f"{base}/checkpoint").awaitTermination()
-    cols = [*feed.MESSAGE_COLUMNS, *LISTING_FIELDS]
-    return feed_streams.read_partitioned(spark, f"{base}/staging", cols)
+    return feed_streams.read_stored(spark, f"{base}/staging", stage_feed(spark, source_dir).schema)
 
 
 def stream_clean_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     base = _fresh_folder(spark, "streams")
     stream = feed_streams.read_feed_stream(spark, f"{source_dir}/listing_feed.parquet")
     feed_streams.clean_feed_stream(stream, f"{base}/clean", f"{base}/checkpoint").awaitTermination()
-    return feed_streams.read_partitioned(spark, f"{base}/clean", list(feed.FEED_CLEAN_COLUMNS))
+    return feed_streams.read_stored(spark, f"{base}/clean", clean_feed(spark, source_dir).schema)
 
 
 def stream_current_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     base = _fresh_folder(spark, "streams")
     stream = feed_streams.read_feed_stream(spark, f"{source_dir}/listing_feed.parquet")
     feed_streams.current_listings_stream(stream, f"{base}/current", f"{base}/checkpoint").awaitTermination()
-    latest = spark.read.parquet(f"{base}/current").drop("key_bucket")
-    return feed.live_listings(latest)
+    latest = feed.latest_by_key(_feed(spark, source_dir)).schema
+    return feed.live_listings(feed_streams.read_stored(spark, f"{base}/current", latest))
 
 
 def stream_daily_model_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     base = _fresh_folder(spark, "streams")
     stream = feed_streams.read_feed_stream(spark, f"{source_dir}/listing_feed.parquet")
     feed_streams.daily_model_counts_stream(stream, f"{base}/state", f"{base}/counts", f"{base}/checkpoint").awaitTermination()
-    return feed_streams.read_partitioned(
-        spark, f"{base}/counts", ["parsing_date", "brand", "model", "listings_count", "avg_price"]
-    )
+    return feed_streams.read_stored(spark, f"{base}/counts", feed_daily_model_counts(spark, source_dir).schema)
+
+
+def stream_search_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New offers and price cuts in the feed, for each search that follows them."""
+    base = _fresh_folder(spark, "streams")
+    stream = feed_streams.read_feed_stream(spark, f"{source_dir}/listing_feed.parquet")
+    alerts.search_alerts_stream(stream, _searches(spark, source_dir), f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
+    return feed_streams.read_stored(spark, f"{base}/alerts", alerts.search_alerts(_feed(spark, source_dir), _searches(spark, source_dir)).schema)
 
 
 def canonical_brand_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -426,3 +434,15 @@ def listing_quality_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def days_on_market_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.days_on_market_by_model(_stored_cleaned(spark, source_dir))
+
+
+def comparable_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return comparables.comparable_listings(history.current_listings(_cleaned(spark, source_dir)))
+
+
+def mix_adjusted_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market_index.mix_adjusted_price_index(_cleaned(spark, source_dir))
+
+
+def price_cut_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return price_cuts.price_cut_effect(_stored_cleaned(spark, source_dir))

@@ -112,7 +112,7 @@ def annotate(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     )
 
 
-_CLEAN_FIELDS = (
+CLEAN_FIELDS = (
     ("_date", "parsing_date"),
     ("url", "url"),
     ("title", "title"),
@@ -178,7 +178,7 @@ def cleaned_rows(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, within: Sequen
     """
     within = list(within)
     kept = _kept_groups(raw, bounds, within)
-    return kept.select(*within, *[F.col(f"_lo.{src}").alias(dst) for src, dst in _CLEAN_FIELDS])
+    return kept.select(*within, *[F.col(f"_lo.{src}").alias(dst) for src, dst in CLEAN_FIELDS])
 
 
 def clean_listings(

@@ -4,10 +4,9 @@ Messages are read as a stream of Parquet files; each query keeps its
 progress in its own checkpoint folder, so a restart neither skips nor
 repeats a message.  Stored tables are Parquet folders:
 
-* ``stage_feed_stream``: each message once (streaming de-duplication on
-  ``(feed_partition, msg_offset)`` bounded by a watermark on arrival time; a
-  redelivered copy repeats its original's arrival time), parsed into staging
-  rows, appended per micro-batch; non-object payloads go to quarantine.
+* ``stage_feed_stream``: each message once, however late a copy comes, parsed
+  into staging rows, appended per micro-batch; non-object payloads go to
+  quarantine.
 * ``clean_feed_stream``: valid rows upserted per (url, scrape day), the latest
   message winning, into a table partitioned by scrape day.
 * ``current_listings_stream``: latest message per listing key, upserted into
@@ -33,6 +32,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from pricelens.operators import feed as feed_ops
 
@@ -81,7 +81,7 @@ def upsert_partitions(
     )
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -103,7 +103,7 @@ def new_messages(batch: DataFrame, batch_id: int, stored_paths: tuple[str, ...])
     return fresh
 
 
-def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     # one partition per micro-batch: a replayed batch overwrites its own output
     (
         df.withColumn("batch_id", F.lit(batch_id))
@@ -122,11 +122,11 @@ def stage_feed_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         present = new_messages(batch.where(F.col("payload").isNotNull()), batch_id, (staging_path, quarantine_path))
         good = present.where(feed_ops.is_json_object(F.col("payload")))
-        _append_batch(good.select(*feed_ops.MESSAGE_COLUMNS, *feed_ops.parsed_fields(F.col("payload"))), staging_path, batch_id)
+        append_batch(good.select(*feed_ops.MESSAGE_COLUMNS, *feed_ops.parsed_fields(F.col("payload"))), staging_path, batch_id)
         bad = present.where(~feed_ops.is_json_object(F.col("payload")))
-        _append_batch(bad.withColumn("reason", F.lit("not_json")), quarantine_path, batch_id)
+        append_batch(bad.withColumn("reason", F.lit("not_json")), quarantine_path, batch_id)
 
-    return _start(stream, handle, checkpoint, available_now)
+    return start(stream, handle, checkpoint, available_now)
 
 
 def _staged(batch: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def clean_feed_stream(stream: DataFrame, table_path: str, checkpoint: str, avail
         rows = feed_ops.valid_feed_rows(_staged(batch))
         upsert_partitions(rows, table_path, "parsing_date", feed_ops.latest_per_url_day, f"{scratch}/{batch_id}")
 
-    return _start(stream, handle, checkpoint, available_now)
+    return start(stream, handle, checkpoint, available_now)
 
 
 def current_listings_stream(
@@ -166,7 +166,7 @@ def current_listings_stream(
         )
         upsert_partitions(rows, table_path, "key_bucket", lambda r: merge(r.drop("key_bucket")), f"{scratch}/{batch_id}")
 
-    return _start(stream, handle, checkpoint, available_now)
+    return start(stream, handle, checkpoint, available_now)
 
 
 def daily_model_counts_stream(
@@ -194,9 +194,10 @@ def daily_model_counts_stream(
             .parquet(counts_path)
         )
 
-    return _start(stream, handle, checkpoint, available_now)
+    return start(stream, handle, checkpoint, available_now)
 
 
-def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A stored stream table with its partition column back in place."""
-    return spark.read.parquet(path).select(*columns)
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` of a stored stream table; no rows if no message has come yet."""
+    stored = _read_or_none(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored.select(*schema.names)
