@@ -12,14 +12,14 @@ import base64
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.columns import free_name
 from pricelens.llm.wordarrays import batches
-from pricelens.llm.workers import kept
+from pricelens.llm.workers import in_parts, kept
 
 # how the byte-level tokenizers of the rank files split a text
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -76,7 +76,7 @@ class BytePairEncoder:
     bounds memory and changes no result.
     """
 
-    def __init__(self, ranks: str, most_characters: int = 2_000_000):
+    def __init__(self, ranks: str, most_characters: int = 1_000_000):
         table = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
         self.split = regex.compile(PATTERN)
         self.whole = table
@@ -173,8 +173,8 @@ class BytePairEncoder:
                 self.characters = 0
         return out
 
-    def decode(self, ids: np.ndarray | None) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, [] if ids is None else ids.tolist()))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.token_bytes.__getitem__, ids.tolist()))
 
 
 def encode(docs: DataFrame, ranks: str, decoded: bool = False) -> DataFrame:
@@ -185,24 +185,28 @@ def encode(docs: DataFrame, ranks: str, decoded: bool = False) -> DataFrame:
     are replaced.  NULL and empty texts have no ids.  Repeated rows get equal ids.
     """
 
-    def run(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = kept(BytePairEncoder, ranks)
-        for texts in series:
-            ids = encoder.encode(texts.tolist())
-            yield pd.DataFrame({"token_ids": ids} | ({"decoded": [encoder.decode(i) for i in ids]} if decoded else {}))
+        for some in in_parts(texts):
+            ids = encoder.encode(some)
+            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            found = {"token_ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids))}
+            if decoded:
+                found["decoded"] = pa.array(map(encoder.decode, ids), pa.binary())
+            yield pa.StructArray.from_arrays(found.values(), found.keys())
 
     results = ["token_ids", "decoded"] if decoded else ["token_ids"]
     own = free_name(docs, "encoded")
     schema = "token_ids array<int>" + ", decoded binary" * decoded
-    return docs.withColumn(own, F.pandas_udf(run, schema)("text")).withColumns({c: F.col(own)[c] for c in results}).drop(own)
+    return docs.withColumn(own, F.arrow_udf(run, schema)("text")).withColumns({c: F.col(own)[c] for c in results}).drop(own)
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that its column ``token_ids`` stands for; a NULL gives none."""
 
-    def run(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(series: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = kept(BytePairEncoder, ranks)
-        for ids in series:
-            yield ids.map(encoder.decode)
+        for some in in_parts(series):
+            yield pa.array([encoder.decode(np.array(ids or [], np.int32)) for ids in some], pa.binary())
 
-    return encoded.withColumn("decoded", F.pandas_udf(run, "binary")("token_ids"))
+    return encoded.withColumn("decoded", F.arrow_udf(run, "binary")("token_ids"))

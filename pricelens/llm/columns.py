@@ -1,9 +1,8 @@
-"""Column names and joins that the corpus operators share."""
+"""Names for the columns that operators add for themselves."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -12,18 +11,3 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = "_" + name
     return name
-
-
-def join_copies(rows: DataFrame, once: DataFrame, key: str, copies: str, shares: int = 1000) -> DataFrame:
-    """Left-join ``rows`` to ``once``, which holds one row for each ``key`` and how many rows have it.
-
-    A key with over one ``shares``-th of all rows is dealt over several tasks, with a copy of
-    its row in each.  At most ``shares`` keys are so frequent, so their list is broadcast.
-    """
-    total = once.agg(F.sum(copies)).first()[0] or 0
-    parts = F.ceil(F.col(copies) * shares / max(1, total)).cast("int")
-    frequent = once.where(F.col(copies) * shares > total).select(key, parts.alias("_parts"))
-    part = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in rows.columns)), F.coalesce("_parts", F.lit(1))).cast("int")
-    dealt = rows.join(F.broadcast(frequent), key, "left").withColumn("_part", part).drop("_parts")
-    spread = once.withColumn("_part", F.explode(F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1)))
-    return dealt.join(spread.hint("merge"), [key, "_part"], "left").drop("_part")
