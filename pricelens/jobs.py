@@ -26,6 +26,7 @@ from pricelens.operators import (
     profiles,
     relisting,
     reports,
+    revisions,
     runs,
     searches,
     staging,
@@ -224,7 +225,9 @@ def bargain_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fair_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    metrics, _ = models.fair_price_evaluation(_stored_cleaned(spark, source_dir))
+    """Train, store and judge the price model; ``models.FairPriceModel.load`` reads it for later listings."""
+    metrics, model = models.fair_price_evaluation(_stored_cleaned(spark, source_dir))
+    model.save(f"{_fresh_folder(spark, 'layers')}/fair_price_model")
     return metrics
 
 
@@ -446,3 +449,7 @@ def mix_adjusted_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_cut_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     return price_cuts.price_cut_effect(_stored_cleaned(spark, source_dir))
+
+
+def mart_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revisions.mart_revisions(_raw(spark, source_dir))

@@ -144,7 +144,7 @@ def listing_quality_flags(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> Da
     """Per cleaned listing, the repairs its raw text needed to pass the rules.
 
     Flags: price written with spaces or a fraction, year or mileage padded
-    with spaces, brand not capitalised, title with doubled spaces or text
+    with spaces, brand in lower case, title with doubled spaces or text
     after the year, city or seller type padded with white space.
     """
     kept = _kept_groups(raw, bounds, []).select("_lo.*")
@@ -154,7 +154,7 @@ def listing_quality_flags(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> Da
         "price_fraction": F.col("price").contains("."),
         "year_padded": F.col("year") != F.trim("year"),
         "mileage_padded": F.col("mileage") != F.trim("mileage"),
-        "brand_lower_case": F.col("brand") != F.initcap("brand"),
+        "brand_lower_case": (F.col("brand") == F.lower("brand")) & (F.col("brand") != F.upper("brand")),
         "title_double_space": t.contains("  "),
         "title_extra_text": ~t.rlike(r", [0-9]{4}$"),
         "city_padded": F.col("city") != F.regexp_replace("city", r"^\s+|\s+$", ""),

@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.functions.text import fold
 from pricelens.operators.ranks import exact_quantiles, group_key, group_price_stats
+from pricelens.session import materialize
 
 REFERENCE_YEAR = 2024
 
@@ -124,13 +126,16 @@ class FairPriceModel:
 
     ``log(price) ~ intercept + b1 * age + b2 * mileage`` is fitted per model
     from sufficient statistics.  Models without a fit fall back to their
-    training median, unseen models to the overall training median.  The
-    fitted parameters are a small table, saved and loaded as Parquet.
+    training median, unseen models to the overall training median.  What a
+    fit leaves over is then explained by the city and the seller type: each
+    value's mean remainder, drawn towards 0 where few rows have it.  The
+    fitted parameters are small tables, saved and loaded as Parquet.
     """
 
-    def __init__(self, params: DataFrame, overall_median):
+    def __init__(self, params: DataFrame, overall_median, effects: DataFrame):
         self.params = params
         self.overall_median = overall_median
+        self.effects = effects  # (feature, value, effect)
 
     @classmethod
     def fit(cls, train: DataFrame, min_rows: int = 5) -> FairPriceModel:
@@ -141,7 +146,14 @@ class FairPriceModel:
         medians = group_medians(train, _MODEL_KEYS)
         params = group_medians_join(medians, fits)
         overall = group_price_stats(train, [], extremes=False, mileage=False).first()
-        return cls(params, overall["median_price"] if overall else None)
+        none = train.sparkSession.createDataFrame([], "feature string, value string, effect double")
+        model = cls(params, overall["median_price"] if overall else None, none)
+        for feature in ("city", "seller_type"):
+            left = log_price - F.ln("prediction")
+            by_value = model.predict(positive).where("prediction > 0").groupBy(fold(feature).alias("value"))
+            effects = by_value.agg((F.sum(left) / (F.count(left) + FEW_ROWS)).alias("effect")).where("effect is not null")
+            model.effects = materialize(model.effects.unionByName(effects.select(F.lit(feature).alias("feature"), "value", "effect")))
+        return model
 
     def predict(self, rows: DataFrame, use_fit: bool = True) -> DataFrame:
         """Add ``prediction``; ``use_fit=False`` predicts the medians alone."""
@@ -150,22 +162,27 @@ class FairPriceModel:
         age = F.lit(REFERENCE_YEAR) - F.col("year")
         fitted = F.exp(F.col("intercept") + F.col("b1") * age + F.col("b2") * F.col("mileage_km"))
         fallback = F.coalesce(F.col("median_price").cast("double"), F.lit(self.overall_median).cast("double"))
-        pred = F.coalesce(fitted, fallback) if use_fit else fallback
-        return joined.withColumn("prediction", pred).drop("intercept", "b1", "b2", "median_price")
+        out = joined.withColumn("prediction", F.coalesce(fitted, fallback) if use_fit else fallback)
+        for feature in ("city", "seller_type") if use_fit else ():
+            effects = self.effects.where(F.col("feature") == feature).select(F.col("value").alias("_value"), "effect")
+            out = out.join(effects, fold(feature) == F.col("_value"), "left").drop("_value")
+            out = out.withColumn("prediction", F.col("prediction") * F.exp(F.coalesce("effect", F.lit(0.0)))).drop("effect")
+        return out.drop("intercept", "b1", "b2", "median_price")
 
     def save(self, path: str) -> None:
-        self.params.withColumn("_overall_median", F.lit(self.overall_median).cast("decimal(12,2)")).write.mode(
-            "overwrite"
-        ).parquet(path)
+        params = self.params.withColumn("_overall_median", F.lit(self.overall_median).cast("decimal(12,2)"))
+        params.write.mode("overwrite").parquet(f"{path}/models")
+        self.effects.write.mode("overwrite").parquet(f"{path}/effects")
 
     @classmethod
     def load(cls, spark, path: str) -> FairPriceModel:
-        df = spark.read.parquet(path)
+        df = spark.read.parquet(f"{path}/models")
         row = df.select("_overall_median").first()
-        return cls(df.drop("_overall_median"), row[0] if row else None)
+        return cls(df.drop("_overall_median"), row[0] if row else None, spark.read.parquet(f"{path}/effects"))
 
 
 _MODEL_KEYS = ["brand", "model"]
+FEW_ROWS = 20  # so many rows of a city or seller type halve its effect
 
 
 def group_medians_join(medians: DataFrame, fits: DataFrame) -> DataFrame:
@@ -192,15 +209,15 @@ def fair_price_evaluation(cleaned: DataFrame, split_date: str = "2024-06-01") ->
     price = F.col("price_rub").cast("double")
 
     def ape(col: str) -> F.Column:
-        # fraction scaled to an integer of 1e-12 steps, so the exact median works on longs
-        return F.round(F.abs(F.col(col) - price) / price * F.lit(1e12)).cast("long")
+        # fraction scaled to an integer of 1e-9 steps, so the exact median works on longs; a price of a kopeck fits too
+        return F.round(F.least(F.abs(F.col(col) - price) / price, F.lit(9e9)) * F.lit(1e9)).cast("long")
 
     med_model = exact_quantiles(scored.where(F.col("price_rub") > 0), [], ape("prediction"), {"m": 0.5})
     med_base = exact_quantiles(base.where(F.col("price_rub") > 0), [], ape("baseline"), {"m": 0.5})
     out = cleaned.sparkSession.range(1).select(
         train.agg(F.count(F.lit(1))).scalar().alias("train_rows"),
         test.agg(F.count(F.lit(1))).scalar().alias("test_rows"),
-        med_model.select(F.col("m").cast("double") / 1e12).scalar().alias("median_ape"),
-        med_base.select(F.col("m").cast("double") / 1e12).scalar().alias("baseline_ape"),
+        med_model.select(F.col("m").cast("double") / 1e9).scalar().alias("median_ape"),
+        med_base.select(F.col("m").cast("double") / 1e9).scalar().alias("baseline_ape"),
     )
     return out, model

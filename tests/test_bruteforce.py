@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import defaultdict
@@ -205,8 +206,17 @@ def test_fair_price_model_beats_baseline_and_reloads(spark, data_dir, scratch_di
     assert all(math.isclose(x[2], y[2], rel_tol=1e-12) for x, y in zip(a, b))
 
 
-def test_job_wrappers_exist():
-    assert callable(jobs.fair_price_model) and callable(jobs.relisted_cars)
+def test_fair_price_model_knows_cities_and_survives_tiny_prices(spark):
+    rows = []
+    for i in range(400):
+        day = dt.date(2024, 5, 1) if i < 300 else dt.date(2024, 6, 3)
+        price = (1_000_000 - 2 * i % 7) * (2 if i % 2 else 1)
+        rows.append((f"u{i}", "A", "One", 2010 + i % 5, Decimal(price), 1000 * (i % 11), (" Ufa", "Omsk")[i % 2], "dealer", day))
+    rows.append(("cheap", "A", "One", 2012, Decimal("0.01"), 1000, "Ufa", "dealer", dt.date(2024, 6, 4)))
+    schema = "url string, brand string, model string, year int, price_rub decimal(12,2), mileage_km int, city string, seller_type string, parsing_date date"
+    metrics, _ = models.fair_price_evaluation(spark.createDataFrame(rows, schema))
+    found = metrics.first()
+    assert found.test_rows == 101 and found.median_ape < 0.1 < found.baseline_ape
 
 
 def test_relisting_price_change_pairs_each_relisting(cleaned):

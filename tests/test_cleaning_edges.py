@@ -158,8 +158,9 @@ def test_quality_flags(spark):
         listing(1, "1 000.50", city=" Москва ", title="alpha One, 2018"),
         listing(2, "1000", year=" 2018", title="Alpha  One, 2018 new tyres"),
         listing(3, "1000"),
+        listing(4, "1000", title="BMW X5, 2018"),
     ]
     got = {r.url: r for r in cleaning.listing_quality_flags(raw_rows(spark, rows)).collect()}
     assert got["u1"].price_spaced and got["u1"].price_fraction and got["u1"].city_padded and got["u1"].brand_lower_case
     assert got["u2"].year_padded and got["u2"].title_double_space and got["u2"].title_extra_text
-    assert got["u3"].n_flags == 0 and got["u1"].n_flags == 4 and got["u2"].n_flags == 3
+    assert got["u3"].n_flags == got["u4"].n_flags == 0 and got["u1"].n_flags == 4 and got["u2"].n_flags == 3
