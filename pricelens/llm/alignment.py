@@ -8,19 +8,22 @@ cut a text into groups, and link the two tokens that end there.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from pricelens import session
-from pricelens.llm.columns import free_name, join_copies
-from pricelens.llm.workers import kept
+from pricelens.llm.byte_pairs import PATTERN
+from pricelens.llm.columns import free_name
+from pricelens.llm.workers import in_parts, kept
+from pricelens.operators.joins import join_copies
 
 PLAIN_BYTES = {*range(33, 127), *range(161, 173), *range(174, 256)}  # stand for themselves in a byte-level vocabulary
 
@@ -44,16 +47,19 @@ NO_TOKENS = Alignment(*(np.empty(0, np.int64) for _ in range(4)))
 
 
 class Aligner:
-    """Aligns texts by the content of a ``tokenizers`` file and of a sentencepiece model."""
+    """Aligns texts by the content of a byte-level BPE's ``tokenizers`` file and of a sentencepiece model."""
 
     def __init__(self, models: tuple[str, bytes]):
-        self.a, self.b = Tokenizer.from_str(models[0]), SentencePieceProcessor(model_proto=models[1])
-        self.a.encode_special_tokens = True
         codes = byte_level_codes()
-        vocabulary = self.a.get_vocab()
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.a_bytes[i] = bytes(codes[c] for c in token) if codes.keys() >= set(token) else token.encode()
+        bpe = json.loads(models[0])
+        special = {t["content"] for t in bpe["added_tokens"]}
+        ranks = {bytes(map(codes.__getitem__, t)): i for t, i in bpe["model"]["vocab"].items() if t not in special}
+        # merges stand in the order of ids, so ids serve as ranks, and this library is several times faster
+        self.a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=models[1])
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
@@ -66,9 +72,9 @@ class Aligner:
         """No tokens for NULL, empty texts, and those that a tokenizer changes."""
         if not text:
             return NO_TOKENS
-        whole = (" " + text).encode("utf-8", "surrogatepass")
-        a, b = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, self.b.encode(text, num_threads=1)
-        if b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
+        a, b = self.a.encode_ordinary(" " + text), self.b.encode(text, num_threads=1)
+        # A has a token for each byte and gives every text back; B changes some
+        if b"".join(map(self.b_bytes.__getitem__, b)) != (" " + text).encode("utf-8", "surrogatepass"):
             return NO_TOKENS
         a, b = np.array(a), np.array(b)
         ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
@@ -92,22 +98,21 @@ def align_texts(texts: DataFrame, bpe: str, pieces: bytes) -> DataFrame:
     upper 32 bits, that of B in the lower ones.
     """
 
-    def run(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(series: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = kept(Aligner, (bpe, pieces))
-        for some in series:
-            for start in range(0, len(some), 500):
-                found = list(map(aligner.align, some[start : start + 500]))
-                yield pd.DataFrame(
-                    {
-                        "n_a": [len(f.a) for f in found],
-                        "n_b": [len(f.b) for f in found],
-                        "groups": list(map(aligner.groups, found)),
-                        "links": [f.a[f.a_ends] << 32 | f.b[f.b_ends] for f in found],
-                    }
-                )
+        for some in in_parts(series):
+            found = list(map(aligner.align, some))
+            links = [f.a[f.a_ends] << 32 | f.b[f.b_ends] for f in found]
+            columns = {
+                "n_a": pa.array([len(f.a) for f in found], pa.int64()),
+                "n_b": pa.array([len(f.b) for f in found], pa.int64()),
+                "groups": pa.array(map(aligner.groups, found), pa.string()),
+                "links": pa.ListArray.from_arrays(np.cumsum([0, *map(len, links)], dtype=np.int32), np.concatenate(links)),
+            }
+            yield pa.StructArray.from_arrays(columns.values(), columns.keys())
 
     own = free_name(texts, "aligned")
-    aligned = F.pandas_udf(run, "n_a long, n_b long, groups string, links array<long>")("text")
+    aligned = F.arrow_udf(run, "n_a long, n_b long, groups string, links array<long>")("text")
     return texts.withColumn(own, aligned).select(*texts.columns, f"{own}.*")
 
 
