@@ -12,16 +12,16 @@ import base64
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.workers import kept
+from pricelens.llm.byte_pairs import PATTERN
+from pricelens.llm.columns import free_name
+from pricelens.llm.workers import in_parts, kept
 
-# how the byte-level tokenizer of the rank files splits a text
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTEXT = 2  # a run of white space is cut according to what follows, so up to two segments before may change
 
 
@@ -31,25 +31,32 @@ class Known(dict):
     def __init__(self, encoding: tiktoken.Encoding):
         super().__init__()
         self.encoding = encoding
+        self.characters = 0
 
     def __missing__(self, segment: str) -> int:
         self[segment] = n = len(self.encoding.encode_ordinary(segment))
+        self.characters += len(segment)
         return n
 
 
 class SegmentCounter:
-    """Tokens of segments; those of known segments are looked up.  Emptied when it grows large."""
+    """Tokens of segments.  Known ones are looked up, until their characters add up to ``most``."""
 
-    def __init__(self, ranks: str, most: int = 500_000):
+    def __init__(self, ranks: str, most: int = 1_000_000):
         table = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
         self.split = regex.compile(PATTERN)
         self.known = Known(self.encoding)
         self.most = most
 
+    def index(self, text: str) -> np.ndarray:
+        """The characters and tokens of each segment of a text."""
+        found = self.split.findall(text)
+        return np.array([list(map(len, found)), self.count(found)], "<i4").T
+
     def count(self, segments: list[str]) -> list[int]:
-        if len(self.known) > self.most:
-            self.known.clear()
+        if self.known.characters > self.most:
+            self.known = Known(self.encoding)
         return list(map(self.known.__getitem__, segments))
 
 
@@ -116,49 +123,50 @@ def index_tokens(docs: DataFrame, ranks: str) -> DataFrame:
     empty texts have no segments.
     """
 
-    def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = kept(SegmentCounter, ranks)
-        for some in texts:
-            out = []
-            for text in some:
-                found = counter.split.findall(text or "")
-                out.append(np.array([list(map(len, found)), counter.count(found)], "<i4").T.tobytes())
-            yield pd.Series(out)
+        for some in in_parts(texts):
+            yield pa.array([counter.index(text or "").tobytes() for text in some], pa.binary())
 
-    return docs.withColumn("segments", F.pandas_udf(run, "binary")("text"))
+    return docs.withColumn("segments", F.arrow_udf(run, "binary")("text"))
 
 
 EDITED = "text string, segments binary, tokens_before long, tokens long, encoded_chars long"
 
 
-def apply_edits(indexed: DataFrame, ranks: str) -> DataFrame:
+def apply_edits(docs: DataFrame, ranks: str) -> DataFrame:
     """Apply the column ``edits`` to ``text`` and bring ``segments`` and counts up to date.
 
-    ``indexed`` comes from ``index_tokens`` and has ``edits``, an array of ``(start, stop,
-    new)``: characters from ``start`` to before ``stop`` of the text as it was become
-    ``new``.  Edits must not overlap; those that reach past the text's end are cut there.
+    ``edits`` is an array of ``(start, stop, new)``: characters from ``start`` to before
+    ``stop`` of the text as it was become ``new``.  Edits must not overlap; those that reach
+    past the text's end are cut there.  ``segments`` come from ``index_tokens`` or an earlier
+    call; without that column, texts are indexed in the same pass.
 
     All rows are returned, with their other columns and ``tokens_before``, ``tokens`` and
-    ``encoded_chars``.  A NULL text counts as empty, a NULL list as no edits, a NULL ``new``
-    as a deletion.
+    ``encoded_chars``, which replace input columns of these names.  A NULL text counts as
+    empty, a NULL list as no edits, a NULL ``new`` as a deletion.
     """
+    indexed = "segments" in docs.columns
+    names = [c.split()[0] for c in EDITED.split(", ")]
 
-    def run(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = kept(SegmentCounter, ranks)
-        for texts, segments, edits in parts:
+        for some in in_parts(parts):
             rows = []
-            for text, kept_segments, changes in zip(texts, segments, edits, strict=True):
-                text = text or ""
-                tree = TokenTree(np.frombuffer(kept_segments or b"", "<i4").reshape(-1, 2))
+            for row in some:
+                text = row["text"] or ""
+                leaves = np.frombuffer(row["segments"] or b"", "<i4").reshape(-1, 2) if indexed else counter.index(text)
+                tree = TokenTree(leaves)
                 before, encoded = tree.tokens, 0
                 # from the last to the first, so that positions before an edit still hold
-                for e in sorted([] if changes is None else list(changes), key=lambda e: (e["start"], e["stop"]), reverse=True):
+                for e in sorted(row["edits"] or [], key=lambda e: (e["start"], e["stop"]), reverse=True):
                     start, stop = min(e["start"], len(text)), min(e["stop"], len(text))
                     text, n = tree.edit(text, start, stop, e["new"] or "", counter)
                     encoded += n
                 rows.append((text, tree.leaves().astype("<i4").tobytes(), before, tree.tokens, encoded))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in EDITED.split(", ")])
+            yield pa.StructArray.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], names)
 
-    edited = indexed.withColumn("_edited", F.pandas_udf(run, EDITED)("text", "segments", "edits"))
-    others = [F.col(f"`{c}`") for c in indexed.columns if c not in ("text", "segments", "edits")]
-    return edited.select(*others, "_edited.*")
+    given = F.struct("text", "edits", *(["segments"] if indexed else []))
+    own = free_name(docs, "edited")
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (*names, "edits")]
+    return docs.withColumn(own, F.arrow_udf(run, EDITED)(given)).select(*others, f"{own}.*")
