@@ -59,7 +59,16 @@ class ByteNetwork:
         filled = [r.ljust(h * self.half, b"\0") for r, h in zip(raw, halves, strict=True)]
         return np.frombuffer(b"".join([*filled, bytes(WIDTH - 1)]), np.uint8), np.r_[0, np.cumsum(halves)]
 
+    def highest(self, two: np.ndarray, start: int, stop: int, pairs: list[np.ndarray], last: np.ndarray) -> np.ndarray:
+        """The filters' highest responses in the half chunks from ``start`` to before ``stop``."""
+        responses = self.respond(two[start * self.half : stop * self.half + WIDTH - 2], pairs, 2)
+        # The last windows of a text reach into the next one.  With zeros there, they would
+        # respond as the window before them, which is all zeros.
+        responses[last[(last >= start) & (last < stop)] - start, 1 - WIDTH :] = -np.inf
+        return responses.max(axis=1)
+
     def score(self, texts: list[str | None]) -> np.ndarray:
+        """The probability that each text is good, whatever texts stand beside it."""
         # weights are looked up for two neighbouring bytes at a time
         pairs = [(a[:, None] + b[None]).reshape(1 << 16, -1) for a, b in zip(self.filters[::2], self.filters[1::2], strict=True)]
         out = [np.empty(0)]
@@ -67,12 +76,9 @@ class ByteNetwork:
             codes, first = self.layout(texts[part])
             two = codes[:-1].astype(np.intp) << 8 | codes[1:]
             blocks = range(0, first[-1], 32)  # few enough half chunks to stay in the processor's cache
-            ends = [min(b + 32, first[-1]) * self.half + WIDTH - 2 for b in blocks]
-            halves = np.concatenate(
-                [self.respond(two[b * self.half : e], pairs, 2).max(axis=1) for b, e in zip(blocks, ends, strict=True)]
-            )
-            # a chunk is a half and the one behind it, if the text has one
             last = first[1:] - 1
+            halves = np.concatenate([self.highest(two, b, min(b + 32, first[-1]), pairs, last) for b in blocks])
+            # a chunk is a half and the one behind it, if the text has one
             following = np.r_[halves[1:], halves[-1:]]
             following[last] = halves[last]
             chunks = np.maximum(halves, following)
@@ -81,7 +87,7 @@ class ByteNetwork:
             count = np.diff(first) - several
             total = np.add.reduceat(chunks, first[:-1]) - np.where(several[:, None], chunks[last], 0)
             pooled = np.hstack([np.maximum.reduceat(chunks, first[:-1]), total / count[:, None]])
-            out.append(pooled @ self.output + self.bias)
+            out.append((pooled * self.output).sum(axis=1) + self.bias)
         return 1 / (1 + np.exp(-np.clip(np.concatenate(out).astype(float), -50, 50)))
 
     def fit(self, texts: list[str], labels: np.ndarray, how: Training) -> None:
@@ -144,10 +150,11 @@ def train(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> Byt
     return network
 
 
-def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """``docs`` with ``quality``, the probability that a text is good; only ``text`` is used.
+def score_quality(docs: DataFrame, network: ByteNetwork, column: str = "quality") -> DataFrame:
+    """``docs`` with ``column``, the probability that a text is good; only ``text`` is used.
 
-    All rows and columns are returned.  NULL and empty texts get the score of no text.
+    All rows and other columns are returned; an input column of that name is replaced.  NULL
+    and empty texts get the score of no text.
     """
     score = F.pandas_udf(lambda texts: pd.Series(network.score(texts.tolist())), "double")
-    return docs.withColumn("quality", score("text"))
+    return docs.withColumn(column, score("text"))
