@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens import session
+from pricelens.llm.columns import free_name
 
 LG_REGISTERS = 12
 RELATIVE_ERROR = 1.04 / 2 ** (LG_REGISTERS / 2)
@@ -52,24 +53,25 @@ def boilerplate(docs: DataFrame, min_sites: int = 5, site: str = "source") -> Da
     return found.where("doc_id != first").join(confirmed, "line_id", "left_semi").select("doc_id", "line_id").distinct()
 
 
-def without_boilerplate(docs: DataFrame, min_sites: int = 5, site: str = "source") -> DataFrame:
-    """``docs`` with boilerplate lines cut from ``text``, and ``removed_lines``, their number.
+def without_boilerplate(docs: DataFrame, min_sites: int = 5, site: str = "source", count: str = "removed_lines") -> DataFrame:
+    """``docs`` with boilerplate lines cut from ``text``, and their number in the column ``count``.
 
     ``docs`` needs ``doc_id``, ``text`` and the column ``site``; all columns and rows are
     returned, also rows that lose all their text.  Lines are compared without white space
-    at their ends.  Blank lines are no boilerplate.
+    at their ends.  Blank lines are no boilerplate.  An input column named as ``count`` is replaced.
 
     NULL texts stay NULL and empty ones empty.  A NULL site counts as none.  A row without
     doc_id counts towards a line's spread, but keeps its text.  Rows that repeat an id are
     each cut.
     """
-    cut = boilerplate(docs, min_sites, site).groupBy("doc_id").agg(F.collect_set("line_id").alias("_cut"))
+    own = free_name(docs, "cut")
+    cut = boilerplate(docs, min_sites, site).groupBy("doc_id").agg(F.collect_set("line_id").alias(own))
     # joined by shuffle at every size: the list of cuts grows with the documents
     joined = docs.join(cut.hint("merge"), "doc_id", "left")
     split = F.split("text", "\n")
-    stays = F.filter(split, lambda x: ~F.array_contains("_cut", line_id(x)) | (trimmed(x) == ""))
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
-    removed = F.when(F.col("_cut").isNull(), 0).otherwise(F.size(split) - F.size(stays))
+    stays = F.filter(split, lambda x: ~F.array_contains(own, line_id(x)) | (trimmed(x) == ""))
+    text = F.when(F.col(own).isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
+    removed = F.when(F.col(own).isNull(), 0).otherwise(F.size(split) - F.size(stays))
     return joined.select(
-        *(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns), F.coalesce(removed, F.lit(0)).alias("removed_lines")
+        *(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != count), F.coalesce(removed, F.lit(0)).alias(count)
     )

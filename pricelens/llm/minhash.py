@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from pricelens import session
 from pricelens.llm import shingles
+from pricelens.llm.columns import free_name
 from pricelens.operators.components import connected_components
 
 BINS = 256  # the bin is the top byte of a placement
@@ -209,10 +210,11 @@ def without_near_duplicates(docs: DataFrame, how: Similarity = Similarity()) ->
     All columns are returned.  Of repeated rows one stays; documents without words stay.
     """
     kept = near_duplicates(docs, how).where("kept").select("doc_id", "text_id").distinct()
-    keyed = docs.withColumn("_text_id", F.xxhash64("text"))
-    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d._text_id") == F.col("k.text_id"))
+    own = free_name(docs, "own_text_id")
+    keyed = docs.withColumn(own, F.xxhash64("text"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col(f"d.{own}") == F.col("k.text_id"))
     staying = keyed.alias("d").join(kept.hint("merge").alias("k"), same, "left_semi")
-    return staying.dropDuplicates(["doc_id", "_text_id"]).drop("_text_id")
+    return staying.dropDuplicates(["doc_id", own]).drop(own)
 
 
 def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:

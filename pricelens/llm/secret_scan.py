@@ -15,6 +15,8 @@ from re import IGNORECASE, _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.columns import free_name
+
 MOST_STRINGS = 64
 
 
@@ -159,21 +161,22 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     characters; ``end`` is the one after the last.  ``rank`` is the place of a kind in
     ``rules`` and orders matches that start together.  Matches of one kind do not overlap.
 
-    NULL and empty texts hold no secrets.  Repeated rows get equal results.
+    An input column named ``secrets`` is replaced.  NULL and empty texts hold no secrets.  Repeated rows get equal results.
     """
     queries = {r.kind: trigram_queries(r) for r in rules}
     indexed = {kind: q for kind, q in queries.items() if q}
     trigrams = sorted({t for q in indexed.values() for any_ in q for s in any_ for t in s})
-    flagged = docs.withColumn("_text_id", F.xxhash64("text"))
+    text_id, held = free_name(docs, "text_id"), free_name(docs, "held_kinds")
+    flagged = docs.withColumn(text_id, F.xxhash64("text"))
     if indexed:
         found = candidates(postings(docs, trigrams), indexed)
-        found = found.select(F.col("text_id").alias("_text_id"), F.col("kinds").alias("_kinds"))
+        found = found.toDF(text_id, held)
         # joined by shuffle at every size: the candidates grow with the documents
-        flagged = flagged.join(found.hint("merge"), "_text_id", "left")
+        flagged = flagged.join(found.hint("merge"), text_id, "left")
     spans = []
     for rank, rule in enumerate(rules):
         own = _spans(rule, rank)
         none = F.array().cast("array<struct<start:long,rank:int,end:long,kind:string>>")
-        may = F.coalesce(F.array_contains("_kinds", rule.kind), F.lit(False)) if rule.kind in indexed else F.col("text").isNotNull()
+        may = F.coalesce(F.array_contains(held, rule.kind), F.lit(False)) if rule.kind in indexed else F.col("text").isNotNull()
         spans.append(F.when(may, own).otherwise(none))
-    return flagged.select(*(F.col(f"`{c}`") for c in docs.columns), F.array_sort(F.concat(*spans)).alias("secrets"))
+    return flagged.select(*(F.col(f"`{c}`") for c in docs.columns if c != "secrets"), F.array_sort(F.concat(*spans)).alias("secrets"))
