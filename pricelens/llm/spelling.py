@@ -34,7 +34,9 @@ def words_of(docs: DataFrame) -> DataFrame:
 
 def frequent_words(words: DataFrame, min_length: int = 5, min_count: int = 3) -> DataFrame:
     """``(word, n)`` for the words with so many characters and occurrences."""
-    return words.where(F.length("word") >= min_length).groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
+    # a filter on the word itself would move below the aggregation and work every word out twice
+    counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.max(F.length("word")).alias("length"))
+    return counted.where((F.col("length") >= min_length) & (F.col("n") >= min_count)).select("word", "n")
 
 
 def signatures(words: DataFrame, alphabet: str, parts: int) -> DataFrame:
