@@ -8,10 +8,11 @@ layer), so the jobs need no metastore:
 ``price_mart``        statistics per brand and model
 ``daily_price_mart``  statistics per day, brand and model, partitioned by day
 
-Each step reads the layer before it back from storage, so a stopped run is
-resumed by running again: every layer is replaced as a whole, never appended
-twice.  Strict mode validates before anything is replaced, so a failed
-validation leaves the previous layers as they were.
+Each step reads the layer before it back from storage.  The first three layers
+change together, at the end of a refresh: a run that fails or stops anywhere,
+strict validation included, leaves all of them as they were, and may simply run
+again.  Folders of earlier refreshes stay until their owner removes them, so
+readers that are still busy with one can finish.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricelens.operators import cleaning, marts, staging
 from pricelens.schemas import CLEANED_SCHEMA, DEFAULT_BOUNDS, LISTING_FIELDS, MART_SCHEMA, STAGING_SCHEMA, Bounds
+from pricelens.sources.layers import Layers
 
 LAYERS = {
     "staging_listings": STAGING_SCHEMA,
@@ -32,6 +35,9 @@ LAYERS = {
 }
 
 
+LOG = "finished_at timestamp"
+
+
 def layer_path(target: str, layer: str) -> str:
     return f"{target.rstrip('/')}/{layer}"
 
@@ -45,22 +51,33 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _columns(schema: StructType) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def _read(layers: Layers, layer: str) -> DataFrame:
+    return layers.read(layer, _columns(LAYERS[layer]))
+
+
+def _replace(layers: Layers, layer: str, rows: DataFrame) -> DataFrame:
+    """Write a layer's new rows, in its column order, and return them as stored."""
+    layers.replace(layer, rows.select(*LAYERS[layer].names))
+    return _read(layers, layer)
+
+
 def create_layers(spark: SparkSession, target: str) -> None:
     """Create any missing layer as an empty table with its schema."""
-    for layer, schema in LAYERS.items():
-        path = layer_path(target, layer)
-        if not _exists(spark, path):
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    layers = Layers(spark, target, LOG)
+    missing = [layer for layer in LAYERS if layer not in layers.folders]
+    for layer in missing:
+        _replace(layers, layer, spark.createDataFrame([], LAYERS[layer]))
+    if missing:
+        layers.commit([])
 
 
 def read_layer(spark: SparkSession, target: str, layer: str) -> DataFrame:
-    return spark.read.schema(LAYERS[layer]).parquet(layer_path(target, layer))
-
-
-def write_layer(df: DataFrame, target: str, layer: str) -> None:
-    """Replace a layer with ``df`` (columns in the layer's order)."""
-    cols = [f.name for f in LAYERS[layer].fields]
-    df.select(*cols).write.mode("overwrite").parquet(layer_path(target, layer))
+    """A layer as the last finished refresh left it."""
+    return _read(Layers(spark, target, LOG), layer)
 
 
 def raw_from_staging(staged: DataFrame) -> DataFrame:
@@ -81,21 +98,16 @@ def daily_refresh(
 ) -> DataFrame:
     """Rewrite staging, then cleaned, then mart under ``target``; return the run summary.
 
-    ``errors='raise'`` stops before replacing the cleaned layer when any
-    row breaks a rule; staging has been replaced by then, the cleaned layer
-    and mart are untouched.
+    ``errors='raise'`` stops when any row breaks a rule.  All layers then stay as they were.
     """
     create_layers(spark, target)
-    write_layer(staging.stage_listings(raw, stable_input=stable_input), target, "staging_listings")
-
-    staged_raw = raw_from_staging(read_layer(spark, target, "staging_listings"))
-    cleaned = cleaning.clean_listings(staged_raw, bounds=bounds, errors=errors, created_at=load_time)
-    write_layer(cleaned, target, "clean_listings")
-
-    stored = read_layer(spark, target, "clean_listings")
-    write_layer(marts.price_mart(stored, report_date=run_date), target, "price_mart")
-
-    return marts.run_summary(read_layer(spark, target, "clean_listings"), read_layer(spark, target, "price_mart"))
+    layers = Layers(spark, target, LOG)
+    staged = _replace(layers, "staging_listings", staging.stage_listings(raw, stable_input=stable_input))
+    cleaned = cleaning.clean_listings(raw_from_staging(staged), bounds=bounds, errors=errors, created_at=load_time)
+    stored = _replace(layers, "clean_listings", cleaned)
+    mart = _replace(layers, "price_mart", marts.price_mart(stored, report_date=run_date))
+    layers.commit([(dt.datetime.now(),)])
+    return marts.run_summary(stored, mart)
 
 
 # --- the daily mart, one partition per parsing date -------------------------------------------
@@ -152,24 +164,22 @@ def backfill_days(cleaned: DataFrame, missed: DataFrame, target: str) -> DataFra
 
 # --- incremental landing -------------------------------------------------------------------------
 
-def loaded_files(spark: SparkSession, staging_path: str) -> DataFrame:
-    if not _exists(spark, staging_path):
-        return spark.createDataFrame([], "source_file string")
-    return spark.read.parquet(staging_path).select("source_file").distinct()
+LANDED = _columns(STAGING_SCHEMA) + ", source_file string, landed_at timestamp_ntz"
 
 
-def incremental_load(spark: SparkSession, raw: DataFrame, staging_path: str) -> DataFrame:
+def incremental_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     """Append the rows of files not yet in staging; return the whole staging table.
 
-    Files already present (by ``source_file``) are skipped, so a restart after
-    a stop loads each file once.  Ids continue above the largest stored id.
+    ``raw`` has ``source_file`` and ``landed_at`` beside the listing fields.  The rows of
+    one call count all at once or, if it stops, not at all; a restart thus loads each
+    file once and whole.  Ids continue above the largest stored id.
     """
-    done = loaded_files(spark, staging_path)
-    todo = raw.join(done, "source_file", "left_anti")
-    start = 0
-    if _exists(spark, staging_path):
-        start = spark.read.parquet(staging_path).agg(F.max("id")).first()[0] or 0
+    layers = Layers(spark, target, LOG)
+    stored = layers.read("staging", LANDED)
+    todo = raw.join(stored.select("source_file").distinct(), "source_file", "left_anti")
     if not todo.isEmpty():
-        new_rows = staging.incremental_file_load(todo, start_id=start, stable_input=False)
-        new_rows.write.mode("append").parquet(staging_path)
-    return spark.read.parquet(staging_path)
+        start = stored.agg(F.max("id")).first()[0] or 0
+        rows = staging.incremental_file_load(todo, start_id=start, stable_input=False)
+        layers.add("staging", rows.withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz")))
+        layers.commit([(dt.datetime.now(),)])
+    return layers.read("staging", LANDED)

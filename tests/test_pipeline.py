@@ -43,6 +43,41 @@ def test_strict_refresh_stops_and_keeps_previous_layers(spark, scratch_dir):
     assert _layer_rows(spark, target, "clean_listings") == before
 
 
+@pytest.mark.parametrize("step", ["price_mart", "run_summary"])
+def test_stopped_refresh_changes_all_layers_or_none(spark, scratch_dir, monkeypatch, step):
+    target = os.path.join(scratch_dir, "layers")
+    refresh.daily_refresh(spark, raw_rows(spark, GOLDEN), target, stable_input=False, **RUN)
+    old = {layer: _layer_rows(spark, target, layer) for layer in refresh.LAYERS}
+    more = raw_rows(spark, [*GOLDEN, listing(99, "700")])
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh.marts, step, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh.daily_refresh(spark, more, target, stable_input=False, **RUN)
+    changed = [_layer_rows(spark, target, layer) != old[layer] for layer in refresh.LAYERS]
+    assert changed == [step == "run_summary"] * 3
+    assert refresh.daily_refresh(spark, more, target, stable_input=False, **RUN).first().ods_count == 9
+
+
+def test_stopped_append_leaves_no_part_of_a_file(spark, scratch_dir, monkeypatch):
+    landed = lambda rows, name: raw_rows(spark, rows).withColumns({"source_file": F.lit(name), "landed_at": F.lit(dt.datetime(2024, 6, 1))})
+    refresh.incremental_load(spark, landed([listing(1, "100")], "a.csv"), scratch_dir)
+    second = landed([listing(2, "100"), listing(3, "100")], "b.csv")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh.Layers, "commit", stop)  # all rows are written by then
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh.incremental_load(spark, second, scratch_dir)
+    assert [r.id for r in refresh.incremental_load(spark, second.limit(0), scratch_dir).collect()] == [1]
+    assert sorted(r.id for r in refresh.incremental_load(spark, second, scratch_dir).collect()) == [1, 2, 3]
+
+
 def test_daily_mart_rewrites_only_touched_days(spark, scratch_dir):
     target = os.path.join(scratch_dir, "layers")
     day1 = [listing(1, "100", date="2024-06-01"), listing(2, "300", date="2024-06-01")]
