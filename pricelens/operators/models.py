@@ -2,9 +2,9 @@
 
 Least squares needs only sums of products, so each group's fit is one
 aggregation with map-side combining: a model holding a large part of the
-listings costs a few partial sums, never a task full of its rows.  Sums are
-exact decimals; the centred moments are formed exactly and only then turned
-into doubles to solve the 2x2 normal equations.
+listings costs a few partial moments, never a task full of its rows.  Moments
+are taken about the mean and merge without large sums, so groups of any size
+keep their precision.
 """
 
 from __future__ import annotations
@@ -21,10 +21,6 @@ from pricelens.session import materialize
 REFERENCE_YEAR = 2024
 
 
-def _d(c: Column) -> Column:
-    return c.cast("decimal(38,4)")
-
-
 def ols_fits(
     df: DataFrame,
     keys: Sequence[str],
@@ -35,41 +31,17 @@ def ols_fits(
 ) -> DataFrame:
     """Per group, least squares ``y ~ intercept + b1 * x1 + b2 * x2``.
 
-    Groups with fewer than ``min_rows`` rows, or whose regressors with a
+    Rows with a NULL in ``y``, ``x1`` or ``x2`` do not count.  Groups with fewer than ``min_rows`` rows, or whose regressors with a
     constant are linearly dependent, give no row.  Returns keys, ``n``,
     ``intercept``, ``b1``, ``b2`` and ``r2`` (NULL when y is constant).
     """
     keys = list(keys)
-    rows = df.select(group_key(keys).alias("_g"), y.alias("_y"), x1.alias("_a"), x2.alias("_m"))
+    values = {"a": x1, "m": x2, "y": y}
+    rows = df.select(group_key(keys).alias("_g"), *(c.cast("double").alias(name) for name, c in values.items())).dropna(subset=[*values])
     s = rows.groupBy("_g").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(_d(F.col("_a"))).alias("sa"),
-        F.sum(_d(F.col("_m"))).alias("sm"),
-        F.sum(_d(F.col("_y"))).alias("sy"),
-        F.sum(_d(F.col("_a") * F.col("_a"))).alias("saa"),
-        F.sum(_d(F.col("_m")) * _d(F.col("_m"))).alias("smm"),
-        F.sum(_d(F.col("_a")) * _d(F.col("_m"))).alias("sam"),
-        F.sum(_d(F.col("_a")) * _d(F.col("_y"))).alias("say"),
-        F.sum(_d(F.col("_m")) * _d(F.col("_y"))).alias("smy"),
-        F.sum(_d(F.col("_y")) * _d(F.col("_y"))).alias("syy"),
-    )
-
-    def centred(sxy: str, sx: str, sy: str) -> Column:
-        # n * S_xy - S_x * S_y, exact; divided by n as a double
-        return (F.col(sxy) * F.col("n") - F.col(sx) * F.col(sy)).cast("double") / F.col("n")
-
-    s = s.select(
-        "_g",
-        "n",
-        (F.col("sa") / F.col("n")).cast("double").alias("ma"),
-        (F.col("sm") / F.col("n")).cast("double").alias("mm"),
-        (F.col("sy") / F.col("n")).cast("double").alias("my"),
-        centred("saa", "sa", "sa").alias("caa"),
-        centred("smm", "sm", "sm").alias("cmm"),
-        centred("sam", "sa", "sm").alias("cam"),
-        centred("say", "sa", "sy").alias("cay"),
-        centred("smy", "sm", "sy").alias("cmy"),
-        centred("syy", "sy", "sy").alias("cyy"),
+        *(F.avg(c).alias(f"m{c}") for c in values),
+        *((F.covar_pop(p, q) * F.count(F.lit(1))).alias(f"c{p}{q}") for p, q in ("aa", "mm", "am", "ay", "my", "yy")),
     )
     det = F.col("caa") * F.col("cmm") - F.col("cam") * F.col("cam")
     independent = (F.col("caa") > 0) & (F.col("cmm") > 0) & (det > F.lit(1e-9) * F.col("caa") * F.col("cmm"))
