@@ -5,7 +5,8 @@ over ``min_match`` words.  Hashes that a document shares with an item are the se
 For such pairs, the longest match of words not yet covered is marked again and again
 until none of ``min_match`` words is left (Wise, 1996).  An item counts as leaked when
 the marked tiles cover enough of it, so a passage is found in one piece, in sentences
-put in another order, or scattered over the document.
+put in another order, or scattered over the document.  An item of fewer than
+``min_match`` words is a single seed: it leaks where all its words stand in a row.
 """
 
 from __future__ import annotations
@@ -89,9 +90,9 @@ def leaks(
     The benchmark goes to the executors in blocks of about ``block_chars`` characters,
     and every document is held against every block, so its size has no limit.
 
-    NULL and empty texts leak nothing and are not leaked, nor are items of fewer than
-    ``min_match`` words, which ordinary text holds by chance.  Repeated documents and
-    items give repeated rows.
+    NULL and empty texts, and those without words, leak nothing and are not leaked.  Items
+    of fewer than ``min_match`` words leak as a whole only; leave out those so short that
+    ordinary text holds them by chance.  Repeated documents and items give repeated rows.
     """
     items = benchmark.select("item_id", "text").where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -106,24 +107,30 @@ def leaks(
 
 
 def _search(items: list[tuple[int, np.ndarray]], min_match: int, coverage: float):
-    seeds = [shingles.rolling(words, min_match) for _, words in items]
-    owner = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
-    seed = np.concatenate([*seeds, np.empty(0, np.uint64)])
-    order = np.argsort(seed, kind="stable")
-    seed, owner = seed[order], owner[order]
+    by_length: dict[int, list[int]] = {}  # items by the words of their seeds
+    for k, (_, words) in enumerate(items):
+        if len(words):
+            by_length.setdefault(min(min_match, len(words)), []).append(k)
+    tables = []
+    for length, some in by_length.items():
+        seeds = [shingles.rolling(items[k][1], length) for k in some]
+        seed, owner = np.concatenate(seeds), np.repeat(some, [len(s) for s in seeds])
+        order = np.argsort(seed, kind="stable")
+        tables.append((length, seed[order], owner[order]))
 
     def of(text: str | None) -> Iterator[tuple]:
         words = word_hashes(text)
-        own = np.unique(shingles.rolling(words, min_match))
-        low, high = (np.searchsorted(seed, own, side) for side in ("left", "right"))
-        hits = np.flatnonzero(high > low)
-        shared = owner[np.repeat(low[hits], (high - low)[hits]) + _counted((high - low)[hits])]
-        for k in np.unique(shared):
-            item_id, item = items[k]
-            tiles = tile(item, words, min_match)
-            matched = sum(n for _, _, n in tiles)
-            if matched >= coverage * len(item):
-                yield item_id, len(item), matched, len(tiles), matched / len(item)
+        for length, seed, owner in tables:
+            own = np.unique(shingles.rolling(words, length))
+            low, high = (np.searchsorted(seed, own, side) for side in ("left", "right"))
+            hits = np.flatnonzero(high > low)
+            shared = owner[np.repeat(low[hits], (high - low)[hits]) + _counted((high - low)[hits])]
+            for k in np.unique(shared):
+                item_id, item = items[k]
+                tiles = tile(item, words, length)
+                matched = sum(n for _, _, n in tiles)
+                if matched >= coverage * len(item):
+                    yield item_id, len(item), matched, len(tiles), matched / len(item)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
