@@ -1,19 +1,15 @@
 """Alerts to users who follow a search, raised as feed messages arrive.
 
-The last offer of every listing is kept as keyed state of the stream, saved with the
-stream's checkpoint.  Each micro-batch of alerts is written to a partition of its own, so a
-batch that runs again after a stop replaces its output.
+The last offer of every listing is stored beside the stream's checkpoint.  A micro-batch
+reads what the batch before it stored and writes to another folder, and its alerts go to a
+partition of their own, so a batch that runs again after a stop gives and replaces the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pricelens.operators import feed, searches
 from pricelens.operators.cleaning import annotate
@@ -23,10 +19,7 @@ ALERTS = (
     "search_id bigint, feed_partition int, msg_offset bigint, msg_key string, received_at timestamp_ntz, "
     "kind string, price_rub decimal(12,2), old_price decimal(12,2)"
 )
-OFFERS = (
-    "feed_partition int, msg_offset bigint, msg_key string, received_at timestamp_ntz, "
-    "brand string, model string, year int, city string, price_rub decimal(12,2)"
-)
+LAST_OFFERS = "feed_partition int, msg_key string, msg_offset bigint, price_rub decimal(12,2)"
 
 
 def offers(messages: DataFrame) -> DataFrame:
@@ -55,6 +48,31 @@ def search_alerts(messages: DataFrame, tracked: DataFrame) -> DataFrame:
     return _for_searches(rows.withColumn("kind", kind).where("kind is not null"), tracked)
 
 
+def compare_offers(news: DataFrame, last_offers: DataFrame) -> DataFrame:
+    """New offers and price cuts (``kind``), and each listing's last offer (``last``).
+
+    Messages no newer than the listing's last offer were seen before and count for nothing.
+    """
+    rows = news.withColumn("known", F.lit(False)).unionByName(last_offers.withColumn("known", F.lit(True)), allowMissingColumns=True)
+    order = Window.partitionBy("feed_partition", "msg_key").orderBy(F.desc("known"), "msg_offset")
+    offer = F.struct("msg_offset", "price_rub")
+    rows = rows.select(
+        "*",
+        F.max(offer).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.lead(F.lit(True)).over(order).isNull().alias("ends"),
+    )
+    fresh = ~F.col("known") & (F.col("before").isNull() | (F.col("msg_offset") > F.col("before.msg_offset")))
+    old_price = F.col("before.price_rub")
+    change = F.when(old_price.isNull(), "new").when(F.col("price_rub") < old_price, "price_cut")
+    compared = rows.select(
+        *news.columns,
+        F.when(fresh & F.col("price_rub").isNotNull(), change).alias("kind"),
+        old_price.alias("old_price"),
+        F.when(F.col("ends"), F.greatest("before", offer)).alias("last"),
+    )
+    return compared.where("kind is not null or last is not null")
+
+
 def search_alerts_stream(
     stream: DataFrame, tracked: DataFrame, alerts_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -62,29 +80,20 @@ def search_alerts_stream(
 
     A listing is new when its key has no earlier valid offer since its last withdrawal.
     Offsets grow with arrival, so what comes again after a restart of the feed's reader has an
-    offset that the state has passed, and is left out.
+    offset that the stored offers have passed, and is left out.
     """
-
-    def compare(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, price = state.get if state.exists else (-1, None)
-        rows = pd.concat(list(parts)).sort_values("msg_offset")
-        kinds, old = [], []
-        for offset, asked in zip(rows["msg_offset"].tolist(), rows["price_rub"].tolist(), strict=True):
-            kind = None
-            if offset > last:
-                if asked is not None:
-                    kind = "new" if price is None else "price_cut" if asked < price else None
-                old.append(price)
-                last, price = offset, asked
-            else:
-                old.append(None)
-            kinds.append(kind)
-        state.update((last, price))
-        rows["kind"], rows["old_price"] = pd.Series(kinds, rows.index, object), pd.Series(old, rows.index, object)
-        if rows["kind"].notna().any():
-            yield rows[rows["kind"].notna()]
-
-    news = offers(stream).groupBy("feed_partition", "msg_key").applyInPandasWithState(
-        compare, f"{OFFERS}, kind string, old_price decimal(12,2)", "last bigint, price decimal(12,2)", "append", GroupStateTimeout.NoTimeout
-    )
-    return start(news, lambda batch, batch_id: append_batch(_for_searches(batch, tracked), alerts_path, batch_id), checkpoint, available_now)
+    compared_path = checkpoint.rstrip("/") + "_offers"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id == 0:
+            last_offers = spark.createDataFrame([], LAST_OFFERS)
+        else:
+            before = spark.read.parquet(f"{compared_path}/{(batch_id - 1) % 2}").where("last is not null")
+            last_offers = before.select("feed_partition", "msg_key", "last.*")
+        path = f"{compared_path}/{batch_id % 2}"
+        compare_offers(offers(batch), last_offers).write.mode("overwrite").parquet(path)
+        news = spark.read.parquet(path).where("kind is not null")
+        append_batch(_for_searches(news, tracked), alerts_path, batch_id)
+
+    return start(stream, handle, checkpoint, available_now)
