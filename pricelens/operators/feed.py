@@ -46,9 +46,12 @@ def quoted_numbers(payload: Column) -> Column:
 
 
 def parsed_fields(payload: Column) -> list[Column]:
-    """The listing fields at the payload's top level, as text."""
-    strings = F.from_json(quoted_numbers(payload), _STRING_FIELDS)
-    return [strings[c].alias(c) for c in LISTING_FIELDS]
+    """The listing fields at the payload's top level, as text.
+
+    The object is unpacked as a row of its own, so each payload is parsed once.  Taken
+    one by one, every field, and every later filter on one, would parse it again.
+    """
+    return [F.inline(F.array(F.from_json(quoted_numbers(payload), _STRING_FIELDS)))]
 
 
 def stage_feed(feed: DataFrame) -> DataFrame:

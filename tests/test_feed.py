@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -130,3 +131,9 @@ def test_only_top_level_fields_of_whole_objects(spark):
     rows = spark.createDataFrame([(p,) for p in [*payloads, *broken]], "payload string")
     good = rows.where(feed.is_json_object(F.col("payload"))).select("payload", *feed.parsed_fields(F.col("payload")))
     assert {r.payload: r.price for r in good.collect()} == payloads
+
+
+def test_each_payload_is_parsed_once(spark, capsys):
+    messages = spark.createDataFrame([], feed_streams.FEED_SCHEMA)
+    feed.clean_feed(feed.stage_feed(messages.repartition(2))).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
