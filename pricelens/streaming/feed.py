@@ -72,8 +72,13 @@ def upsert_partitions(
         touched = batch_rows.select(partition_col).distinct()
         candidates = stored.join(touched, partition_col, "left_semi").select(*batch_rows.columns).unionByName(batch_rows)
     merge(candidates).write.mode("overwrite").parquet(scratch_path)
+    replace_partitions(spark.read.parquet(scratch_path), table_path, partition_col)
+
+
+def replace_partitions(rows: DataFrame, table_path: str, partition_col: str) -> None:
+    """Write ``rows`` in place of the partitions they belong to, each in few files."""
     (
-        spark.read.parquet(scratch_path)
+        rows.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

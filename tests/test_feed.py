@@ -137,3 +137,14 @@ def test_each_payload_is_parsed_once(spark, capsys):
     messages = spark.createDataFrame([], feed_streams.FEED_SCHEMA)
     feed.clean_feed(feed.stage_feed(messages.repartition(2))).explain()
     assert capsys.readouterr().out.count("from_json(") == 1
+
+
+def _distinct_rows(rows):
+    return rows.groupBy("id", "day").count().drop("count").repartition(8)
+
+
+def test_rewritten_partitions_have_few_files(spark, scratch_dir):
+    rows = spark.range(800).selectExpr("id", "id % 3 as day")
+    feed_streams.upsert_partitions(rows, f"{scratch_dir}/table", "day", _distinct_rows, f"{scratch_dir}/merge")
+    assert len(glob.glob(f"{scratch_dir}/table/day=*/*.parquet")) == 3
+    assert spark.read.parquet(f"{scratch_dir}/table").count() == 800
