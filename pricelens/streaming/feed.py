@@ -63,8 +63,11 @@ def upsert_partitions(
     partition_col: str,
     merge: Callable[[DataFrame], DataFrame],
     scratch_path: str,
-) -> None:
-    """Merge ``batch_rows`` into the table, rewriting only the partitions they touch."""
+) -> DataFrame:
+    """Merge ``batch_rows`` into the table, rewriting only the partitions they touch.
+
+    Returns all rows of these partitions.
+    """
     spark = batch_rows.sparkSession
     stored = _read_or_none(spark, table_path)
     candidates = batch_rows
@@ -72,7 +75,9 @@ def upsert_partitions(
         touched = batch_rows.select(partition_col).distinct()
         candidates = stored.join(touched, partition_col, "left_semi").select(*batch_rows.columns).unionByName(batch_rows)
     merge(candidates).write.mode("overwrite").parquet(scratch_path)
-    replace_partitions(spark.read.parquet(scratch_path), table_path, partition_col)
+    merged = spark.read.parquet(scratch_path)
+    replace_partitions(merged, table_path, partition_col)
+    return merged
 
 
 def replace_partitions(rows: DataFrame, table_path: str, partition_col: str) -> None:
@@ -182,22 +187,8 @@ def daily_model_counts_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = feed_ops.valid_feed_rows(feed_ops.on_time(_staged(batch), lateness_days))
-        upsert_partitions(rows, state_path, "parsing_date", feed_ops.latest_per_url_day, f"{scratch}/{batch_id}/state")
-        spark = batch.sparkSession
-        state = _read_or_none(spark, state_path)
-        if state is None:  # no message so far was valid and on time
-            return
-        touched = rows.select("parsing_date").distinct()
-        day_rows = state.join(touched, "parsing_date", "left_semi")
-        counts = feed_ops.model_counts(day_rows)
-        counts.write.mode("overwrite").parquet(f"{scratch}/{batch_id}/counts")
-        (
-            spark.read.parquet(f"{scratch}/{batch_id}/counts")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("parsing_date")
-            .parquet(counts_path)
-        )
+        days = upsert_partitions(rows, state_path, "parsing_date", feed_ops.latest_per_url_day, f"{scratch}/{batch_id}")
+        replace_partitions(feed_ops.model_counts(days), counts_path, "parsing_date")
 
     return start(stream, handle, checkpoint, available_now)
 

@@ -148,3 +148,10 @@ def test_rewritten_partitions_have_few_files(spark, scratch_dir):
     feed_streams.upsert_partitions(rows, f"{scratch_dir}/table", "day", _distinct_rows, f"{scratch_dir}/merge")
     assert len(glob.glob(f"{scratch_dir}/table/day=*/*.parquet")) == 3
     assert spark.read.parquet(f"{scratch_dir}/table").count() == 800
+
+
+def test_changed_days_come_back_whole(spark, scratch_dir):
+    for batch, first in enumerate((0, 1000)):
+        rows = spark.range(first, first + 10).selectExpr("id", f"id % {2 - batch} as day")
+        merged = feed_streams.upsert_partitions(rows, f"{scratch_dir}/table", "day", _distinct_rows, f"{scratch_dir}/merge{batch}")
+    assert sorted(r.id for r in merged.collect()) == [*range(0, 10, 2), *range(1000, 1010)]
