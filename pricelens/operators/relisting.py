@@ -26,10 +26,17 @@ from pyspark.sql import functions as F
 from pricelens.functions.numeric import ratio_pct
 from pricelens.functions.text import fold
 from pricelens.operators.components import connected_components
+from pricelens.session import stored
+
+ROWS_PER_SWEEP = 50_000
 
 
 def url_profiles(cleaned: DataFrame) -> DataFrame:
-    """Per url: span of sightings and the profile of its last snapshot."""
+    """Per url: a number, span of sightings, first and last price, and the profile of its last snapshot.
+
+    Stored, as links and results both read it.  Links carry the number and the profile's
+    digest in place of their texts.
+    """
     last = F.max_by(
         F.struct(
             fold("brand").alias("brand"),
@@ -42,14 +49,24 @@ def url_profiles(cleaned: DataFrame) -> DataFrame:
         "parsing_date",
     )
     per_url = cleaned.where(F.col("url").isNotNull()).groupBy("url").agg(
-        F.min("parsing_date").alias("first_seen"), F.max("parsing_date").alias("last_seen"), last.alias("_p")
+        F.min("parsing_date").alias("first_seen"),
+        F.max("parsing_date").alias("last_seen"),
+        F.min_by("price_rub", "parsing_date").alias("first_price"),
+        F.max_by("price_rub", "parsing_date").alias("last_price"),
+        last.alias("_p"),
     )
-    return per_url.select(
-        "url",
-        "first_seen",
-        "last_seen",
-        F.struct("_p.brand", "_p.model", "_p.year", "_p.city", "_p.seller_type").alias("profile"),
-        F.col("_p.mileage_km").alias("mileage_km"),
+    profile = F.to_json(F.struct("_p.brand", "_p.model", "_p.year", "_p.city", "_p.seller_type"))
+    return stored(
+        per_url.select(
+            F.monotonically_increasing_id().alias("id"),
+            "url",
+            "first_seen",
+            "last_seen",
+            "first_price",
+            "last_price",
+            F.unhex(F.left(F.sha2(profile, 256), F.lit(32))).alias("profile"),
+            F.col("_p.mileage_km").alias("mileage_km"),
+        )
     )
 
 
@@ -63,18 +80,15 @@ def _window_stars(nodes: DataFrame) -> DataFrame:
     ends before some member of that star starts.
     """
     windows = nodes.select("*", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("win"))
-    key = ["profile", "win"]
-    centre = windows.groupBy(*key).agg(
-        F.min(F.struct("l", "url")).alias("_c"),
-    ).select(*key, F.col("_c.url").alias("c"), F.col("_c.l").alias("lc"))
-    w = windows.join(centre, key)
-    in_star = (F.col("f") > F.col("lc")) | (F.col("url") == F.col("c"))
-    reach = w.groupBy(*key).agg(F.max(F.when(in_star, F.col("f"))).alias("reach"))
-    members = w.join(reach, key).where(in_star | (F.col("l") < F.col("reach")))
-    return members.where(F.col("url") != F.col("c")).select(F.col("c").alias("a"), F.col("url").alias("b"))
+    window = Window.partitionBy("profile", "win")
+    w = windows.withColumn("c", F.min(F.struct("l", "id")).over(window))
+    in_star = (F.col("f") > F.col("c.l")) | (F.col("id") == F.col("c.id"))
+    w = w.withColumn("reach", F.max(F.when(in_star, F.col("f"))).over(window))
+    members = w.where((in_star | (F.col("l") < F.col("reach"))) & (F.col("id") != F.col("c.id")))
+    return members.select(F.col("c.id").alias("a"), F.col("id").alias("b"))
 
 
-_SWEEP_SCHEMA = "a string, b string"
+_SWEEP_SCHEMA = "a long, b long"
 
 
 def _two_apart_sweep():
@@ -133,16 +147,16 @@ def _two_apart_sweep():
         """Run the sweep on every (profile, band) group of a hash bucket."""
         import pandas as pd
 
-        pdf = pdf.sort_values(["pkey", "grp"], kind="stable")
-        keys = list(zip(pdf["pkey"], pdf["grp"]))
-        cols = [pdf[c].tolist() for c in ("url", "m", "f", "l", "side")]
+        pdf = pdf.sort_values(["profile", "grp"], kind="stable")
+        keys = list(zip(pdf["profile"], pdf["grp"]))
+        cols = [pdf[c].tolist() for c in ("id", "m", "f", "l", "side")]
         tol = int(pdf["tol"].iloc[0]) if len(pdf) else 0
         edges, start = [], 0
         for i in range(1, len(keys) + 1):
             if i == len(keys) or keys[i] != keys[start]:
                 edges.extend(sweep(*[c[start:i] for c in cols], tol))
                 start = i
-        return pd.DataFrame(edges, columns=["a", "b"], dtype=object)
+        return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
 
     return sweep_bucket
 
@@ -157,7 +171,7 @@ def relisting_links(profiles: DataFrame, tolerance: int = 500) -> DataFrame:
     """
     width = tolerance / 2
     nodes = profiles.select(
-        "url",
+        "id",
         "profile",
         F.col("mileage_km").alias("m"),
         F.unix_date("first_seen").alias("f"),
@@ -168,14 +182,11 @@ def relisting_links(profiles: DataFrame, tolerance: int = 500) -> DataFrame:
     pairs = nodes.select("*", F.col("band").alias("grp"), F.lit(0).alias("side")).unionByName(
         nodes.select("*", (F.col("band") - 2).alias("grp"), F.lit(1).alias("side"))
     )
-    # many small (profile, band) groups per pandas call: hash buckets, each a
-    # bounded share of the rows; the profile travels as its exact JSON text
-    buckets = 2 * int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # many small (profile, band) groups per pandas call: as many hash buckets as keep a call small
+    buckets = 2 * profiles.count() // ROWS_PER_SWEEP + 2 * int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = pairs.select(
-        "url", "m", "f", "l", "grp", "side",
-        F.to_json("profile").alias("pkey"),
-        F.lit(tolerance).alias("tol"),
-    ).withColumn("bucket", F.pmod(F.xxhash64("pkey", "grp"), F.lit(buckets)))
+        "id", "profile", "m", "f", "l", "grp", "side", F.lit(tolerance).alias("tol")
+    ).withColumn("bucket", F.pmod(F.xxhash64("profile", "grp"), F.lit(buckets)))
     swept = pairs.groupBy("bucket").applyInPandas(_two_apart_sweep(), _SWEEP_SCHEMA)
     return stars.unionByName(swept)
 
@@ -184,12 +195,8 @@ def car_members(cleaned: DataFrame, tolerance: int = 500) -> DataFrame:
     """Urls of cars listed more than once: url, car label, span and first/last price."""
     profiles = url_profiles(cleaned)
     comps = connected_components(relisting_links(profiles, tolerance), "a", "b")
-    prices = cleaned.where(F.col("url").isNotNull()).groupBy("url").agg(
-        F.min_by("price_rub", "parsing_date").alias("first_price"),
-        F.max_by("price_rub", "parsing_date").alias("last_price"),
-    )
-    members = comps.join(profiles.select("url", "first_seen", "last_seen"), comps["node"] == profiles["url"])
-    return members.select("url", F.col("component").alias("car"), "first_seen", "last_seen").join(prices, "url")
+    members = comps.join(profiles, comps["node"] == profiles["id"])
+    return members.select("url", F.col("component").alias("car"), "first_seen", "last_seen", "first_price", "last_price")
 
 
 def relisted_cars(cleaned: DataFrame, tolerance: int = 500) -> DataFrame:

@@ -2,7 +2,21 @@
 
 from __future__ import annotations
 
+from helpers import listing, raw_rows
 from pricelens import jobs
+from pricelens.operators import cleaning, relisting
+
+
+def _relisted(spark):
+    days = ("2024-01-01", "2024-02-01", "2024-03-01")
+    return cleaning.cleaned_rows(raw_rows(spark, [listing(i, str(1000 - i), mileage=str(5000 + 490 * i), date=day) for i, day in enumerate(days)]))
+
+
+def test_links_between_urls_carry_numbers(spark):
+    links = relisting.relisting_links(relisting.url_profiles(_relisted(spark)))
+    assert links.dtypes == [("a", "bigint"), ("b", "bigint")]
+    changes = relisting.relisting_price_change(_relisted(spark)).collect()
+    assert sorted((r.first_url, r.previous_url, r.url, int(r.change)) for r in changes) == [("u0", "u0", "u1", -1), ("u0", "u1", "u2", -1)]
 
 
 def test_cleaned_rows_are_stored_as_a_table(spark, small_dir):
