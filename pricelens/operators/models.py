@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.text import fold
 from pricelens.operators.ranks import exact_quantiles, group_key, group_price_stats
-from pricelens.session import materialize
+from pricelens.session import materialize, stored
 
 REFERENCE_YEAR = 2024
 
@@ -116,7 +116,7 @@ class FairPriceModel:
         positive = train.where(F.col("price_rub") > 0)
         fits = ols_fits(positive, _MODEL_KEYS, log_price, age, F.col("mileage_km"), min_rows=min_rows)
         medians = group_medians(train, _MODEL_KEYS)
-        params = group_medians_join(medians, fits)
+        params = stored(group_medians_join(medians, fits))  # every prediction reads them
         overall = group_price_stats(train, [], extremes=False, mileage=False).first()
         none = train.sparkSession.createDataFrame([], "feature string, value string, effect double")
         model = cls(params, overall["median_price"] if overall else None, none)
@@ -174,7 +174,7 @@ def fair_price_evaluation(cleaned: DataFrame, split_date: str = "2024-06-01") ->
     train = cleaned.where(F.col("parsing_date") < split)
     later = cleaned.where(F.col("parsing_date") >= split)
     seen = train.where(F.col("url").isNotNull()).select("url").distinct()
-    test = later.join(seen, "url", "left_anti")
+    test = stored(later.join(seen, "url", "left_anti"))
     model = FairPriceModel.fit(train)
     scored = model.predict(test)
     base = model.predict(test, use_fit=False).withColumnRenamed("prediction", "baseline")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from helpers import listing, raw_rows
 from pricelens import jobs
-from pricelens.operators import cleaning, relisting
+from pricelens.operators import cleaning, models, relisting
 
 
 def _relisted(spark):
@@ -21,3 +21,8 @@ def test_links_between_urls_carry_numbers(spark):
 
 def test_cleaned_rows_are_stored_as_a_table(spark, small_dir):
     assert jobs._stored_cleaned(spark, small_dir).inputFiles()
+
+
+def test_price_model_is_computed_once(spark):
+    rows = raw_rows(spark, [listing(i, str(1000 + 7 * i * i), mileage=str(100 * i), year=str(2010 + i % 5)) for i in range(12)])
+    assert models.FairPriceModel.fit(cleaning.cleaned_rows(rows)).params.inputFiles()
