@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from pricelens.functions.text import UNICODE_SPACE as _WS
 from pricelens.operators.cleaning import annotate
 from pricelens.schemas import LISTING_FIELDS
 
+ROWS_PER_PARTITION = 200_000
+
 
 def cleaning_profile(cleaned: DataFrame) -> DataFrame:
     """Cleaned row count and distinct non-NULL cities and seller types (exact text)."""
@@ -115,10 +119,20 @@ def url_variants(raw: DataFrame) -> DataFrame:
     return per_id.where(F.col("n_urls") > 1)
 
 
+def _equal_rows_together(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Deal rows by ``columns`` to as many partitions as keep each small enough to group in memory.
+
+    Nearly all raw rows differ, so grouping them before they are dealt would hold a whole
+    file in memory and save nothing.
+    """
+    least = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return raw.repartition(max(least, raw.count() // ROWS_PER_PARTITION + 1), *columns)
+
+
 def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
     """Raw rows (all columns) delivered two or more times, with their copy count."""
     cols = raw.columns
-    counts = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    counts = _equal_rows_together(raw, cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return counts.select("listing_id", "url", "parsing_date", "source_file", "copies")
 
 

@@ -2,9 +2,29 @@
 
 from __future__ import annotations
 
+import re
+
 from helpers import listing, raw_rows
 from pricelens import jobs
-from pricelens.operators import cleaning, models, relisting
+from pricelens.operators import cleaning, models, profiles, relisting
+from pyspark.sql import functions as F
+
+
+def _landed(spark):
+    rows = raw_rows(spark, [listing(i % 60, "1000") for i in range(90)])
+    return rows.withColumn("source_file", F.lit("a.csv")).withColumn("landed_at", F.lit("2024-06-02").cast("timestamp_ntz"))
+
+
+def _dealt_to(df, capsys) -> list[int]:
+    df.explain()
+    return [int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)]
+
+
+def test_duplicates_are_counted_in_parts_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(profiles, "ROWS_PER_PARTITION", 5)
+    twice = profiles.exact_duplicate_rows(_landed(spark))
+    assert _dealt_to(twice, capsys) == [19]
+    assert [r.copies for r in twice.collect()] == [2] * 30
 
 
 def _relisted(spark):
