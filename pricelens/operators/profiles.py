@@ -166,7 +166,8 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
 
 def file_load_profile(raw: DataFrame) -> DataFrame:
     """Per landed file: rows, distinct rows, rows valid for cleaning and their prices."""
-    per_row = raw.groupBy("source_file", *LISTING_FIELDS).agg(
+    cols = ["source_file", *LISTING_FIELDS]
+    per_row = _equal_rows_together(raw, cols).groupBy(*cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("landed_at").alias("_landed")
     )
     a = annotate(per_row)

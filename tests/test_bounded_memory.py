@@ -27,6 +27,13 @@ def test_duplicates_are_counted_in_parts_of_bounded_size(spark, monkeypatch, cap
     assert [r.copies for r in twice.collect()] == [2] * 30
 
 
+def test_files_are_profiled_in_parts_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(profiles, "ROWS_PER_PARTITION", 5)
+    profile = profiles.file_load_profile(_landed(spark))
+    assert _dealt_to(profile, capsys) == [19]
+    assert [(r.rows, r.distinct_rows, r.valid_rows) for r in profile.collect()] == [(90, 60, 60)]
+
+
 def _relisted(spark):
     days = ("2024-01-01", "2024-02-01", "2024-03-01")
     return cleaning.cleaned_rows(raw_rows(spark, [listing(i, str(1000 - i), mileage=str(5000 + 490 * i), date=day) for i, day in enumerate(days)]))
